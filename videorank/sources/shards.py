@@ -29,15 +29,16 @@ RECORD_SEPARATOR = "\n\n"
 MANIFEST_DIR = "_manifest"
 LAYOUTS = ("flat", "partitioned")
 
-MANIFEST_SCHEMA = T.StructType(
+# One manifest row per shard and finished run; runs are stored as ``_manifest/run_id=<id>``.
+RUN_SCHEMA = T.StructType(
     [
-        T.StructField("run_id", T.StringType(), False),
         T.StructField("params", T.StringType(), True),
         T.StructField("shard", T.IntegerType(), False),
         T.StructField("records", T.LongType(), False),
         T.StructField("bytes", T.LongType(), False),
     ]
 )
+MANIFEST_SCHEMA = T.StructType([*RUN_SCHEMA.fields, T.StructField("run_id", T.StringType(), False)])
 
 
 def flat_shard_name(shard: int) -> str:
@@ -54,13 +55,16 @@ def _path(jvm, parent, child: str):
     return jvm.org.apache.hadoop.fs.Path(parent, child)
 
 
-def _shard_metrics(shard_count: int):
-    metrics = []
-    for n in range(shard_count):
-        hit = F.col("shard") == n
-        metrics.append(F.count_if(hit).alias(f"records_{n}"))
-        metrics.append(F.sum(F.when(hit, F.octet_length("record") + 2)).alias(f"bytes_{n}"))
-    return metrics
+def _shard_histogram(shard_count: int):
+    """Records per shard as a streaming histogram with one bin per shard value.
+
+    With no more distinct values than bins the histogram never merges bins, so its counts are
+    exact; it is one cheap aggregate where a count per shard would be hundreds.
+    """
+    return [
+        F.histogram_numeric(F.col("shard"), F.lit(shard_count)).alias("histogram"),
+        F.count(F.lit(1)).alias("records"),
+    ]
 
 
 def stage_shards(
@@ -86,19 +90,23 @@ def stage_shards(
     cols = [F.col("shard").cast("int").alias("shard"), F.col("record"), *[F.col(c) for c in extra_partitions]]
     data = records.select(*cols)
     if layout == "flat":
-        # One task per shard, so each shard ends up as a single part file.
-        data = data.repartition(shard_count, "shard")
+        # Hash-partitioning on the shard keeps each shard in one task, so it ends up as a single
+        # part file; adaptive execution may pack several small shards into one task.
+        data = data.repartition("shard")
     else:
         # Adaptive rebalancing splits a hot shard over several tasks and packs small ones together.
         data = data.hint("rebalance", "shard")
     data = data.sortWithinPartitions("shard", *extra_partitions, "record").observe(
-        observation, *_shard_metrics(shard_count)
+        observation, *_shard_histogram(shard_count)
     )
     writer = (
         data.write.mode(mode)
         .partitionBy("shard", *extra_partitions)
         .option("lineSep", RECORD_SEPARATOR)
         .option("maxRecordsPerFile", 0)
+        # Task output is moved into place at task commit; completeness is marked by the
+        # manifest, not by the committer, so the cheaper commit algorithm is safe here.
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     )
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if extra_partitions else "static")
@@ -106,41 +114,70 @@ def stage_shards(
     return observation
 
 
-def _counts(observation: Observation, shard_count: int) -> list[tuple[int, int, int]]:
+def _record_counts(observation: Observation, shard_count: int) -> dict[int, int]:
     got = observation.get
-    return [
-        (n, int(got.get(f"records_{n}") or 0), int(got.get(f"bytes_{n}") or 0)) for n in range(shard_count)
-    ]
+    counts = {int(row["x"]): int(row["y"]) for row in (got.get("histogram") or [])}
+    if len(counts) > shard_count or sum(counts.values()) != int(got.get("records") or 0):
+        raise RuntimeError("shard numbers outside 0..n-1 reached the writer")
+    return counts
+
+
+def _is_data_file(name: str) -> bool:
+    return not (name.startswith("_") or name.startswith("."))
+
+
+def _data_bytes(fs, folder) -> int:
+    """Total length of the data files under ``folder`` (checksum and marker files excluded)."""
+    total = 0
+    if not fs.exists(folder):
+        return 0
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not _is_data_file(name):
+            continue
+        total += _data_bytes(fs, status.getPath()) if status.isDirectory() else int(status.getLen())
+    return total
 
 
-def _finish_flat(spark: SparkSession, path: str, shard_count: int) -> None:
-    """Rename each ``shard=<n>`` part file to ``video_<n>.dat`` and create the empty shards."""
+def _finish_flat(spark: SparkSession, path: str, shard_count: int) -> dict[int, int]:
+    """Rename each ``shard=<n>`` part file to ``video_<n>.dat``, create the empty shards, and
+    return the byte size of every shard file."""
     fs, jvm, root = _hadoop(spark, path)
+    found = fs.globStatus(_path(jvm, root, "shard=*/part-*")) or []
+    parts: dict[int, list] = {}
+    for status in found:
+        shard = int(status.getPath().getParent().getName().split("=", 1)[1])
+        parts.setdefault(shard, []).append(status)
+    sizes = {}
     for n in range(shard_count):
-        folder = _path(jvm, root, f"shard={n}")
         target = _path(jvm, root, flat_shard_name(n))
-        parts = []
-        if fs.exists(folder):
-            parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-        if len(parts) > 1:
-            raise RuntimeError(f"shard {n} was written as {len(parts)} files; expected one")
-        if parts:
-            if not fs.rename(parts[0], target):
-                raise RuntimeError(f"could not move {parts[0]} to {target}")
-        else:
+        files = parts.get(n, [])
+        if len(files) > 1:
+            raise RuntimeError(f"shard {n} was written as {len(files)} files; expected one")
+        if not files:
             fs.create(target, True).close()
-        if fs.exists(folder):
-            # The folder was made by this run's write and is empty of data once its file has moved.
-            fs.delete(folder, True)
-
-
-def _ensure_partitioned(spark: SparkSession, path: str, shard_count: int) -> None:
-    """Make sure all shard folders exist, empty ones included."""
+            sizes[n] = 0
+            continue
+        if not fs.rename(files[0].getPath(), target):
+            raise RuntimeError(f"could not move {files[0].getPath()} to {target}")
+        sizes[n] = int(files[0].getLen())
+        # The folder was made by this run's write and holds no data once its file has moved.
+        fs.delete(files[0].getPath().getParent(), True)
+    return sizes
+
+
+def _partitioned_sizes(spark: SparkSession, path: str, shard_count: int) -> dict[int, int]:
+    """Create any missing shard folder (so all exist) and return the bytes each one holds."""
     fs, jvm, root = _hadoop(spark, path)
+    sizes = {}
     for n in range(shard_count):
         folder = _path(jvm, root, f"shard={n}")
-        if not fs.exists(folder):
+        if fs.exists(folder):
+            sizes[n] = _data_bytes(fs, folder)
+        else:
             fs.mkdirs(folder)
+            sizes[n] = 0
+    return sizes
 
 
 def publish_shards(
@@ -154,23 +191,28 @@ def publish_shards(
 ) -> str:
     """Finish a staged write: put files in place, then record the run in the manifest.
 
+    Record counts come from the observation taken while writing; a run's bytes are what the
+    shard holds now less what earlier recorded runs wrote there (the separator counted).
     Returns the run id under which the counts were recorded.
     """
-    counts = _counts(observation, shard_count)
+    counts = _record_counts(observation, shard_count)
+    run_id = run_id or uuid.uuid4().hex
     if layout == "flat":
-        _finish_flat(spark, path, shard_count)
+        sizes = _finish_flat(spark, path, shard_count)
     else:
-        _ensure_partitioned(spark, path, shard_count)
-    run_id = run_id or uuid.uuid4().hex
+        sizes = _partitioned_sizes(spark, path, shard_count)
+        earlier = manifest(spark, path)
+        if earlier is not None:
+            held = earlier.where(F.col("run_id") != run_id).groupBy("shard").agg(F.sum("bytes").alias("b")).collect()
+            for row in held:
+                sizes[row["shard"]] -= int(row["b"] or 0)
     text = json.dumps(params or {}, sort_keys=True, default=str)
-    rows = [(run_id, text, n, r, b) for n, r, b in counts]
+    rows = [(text, n, counts.get(n, 0), sizes.get(n, 0)) for n in range(shard_count)]
     (
-        spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        spark.createDataFrame(rows, RUN_SCHEMA)
         .coalesce(1)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(f"{path.rstrip('/')}/{MANIFEST_DIR}")
+        .parquet(f"{path.rstrip('/')}/{MANIFEST_DIR}/run_id={run_id}")
     )
     return run_id
 
