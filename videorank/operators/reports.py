@@ -14,6 +14,18 @@ def all_shards(spark: SparkSession, shard_count: int = SHARD_COUNT) -> DataFrame
     return spark.range(shard_count).select(F.col("id").cast("int").alias("shard"))
 
 
+def fill_missing(counts: DataFrame, keys: DataFrame, key: str, measures: list[str]) -> DataFrame:
+    """``counts`` with a zero row for every key of ``keys`` it lacks (``keys`` holds the key column).
+
+    A union and a second aggregate over the few result rows, rather than an outer join: a join
+    would let the optimizer push an inferred ``key IS NOT NULL`` below the aggregate and compute
+    a derived key twice per input row.
+    """
+    zeros = keys.select(F.col(key), *[F.lit(0).cast("bigint").alias(m) for m in measures])
+    both = counts.select(key, *[F.col(m).cast("bigint").alias(m) for m in measures]).unionByName(zeros)
+    return both.groupBy(key).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+
+
 def rank_status_report(ranked: DataFrame) -> DataFrame:
     """Rows and distinct videos per rank status, all six statuses listed (zero counts included)."""
     spark = ranked.sparkSession
@@ -21,11 +33,7 @@ def rank_status_report(ranked: DataFrame) -> DataFrame:
     counts = ranked.groupBy("rank_status").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("video_id").alias("videos")
     )
-    return statuses.join(counts, "rank_status", "left").select(
-        "rank_status",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("videos", F.lit(0)).cast("bigint").alias("videos"),
-    )
+    return fill_missing(counts, statuses, "rank_status", ["rows", "videos"])
 
 
 def age_band_counts(ranked: DataFrame) -> DataFrame:
@@ -44,11 +52,7 @@ def shard_load_report(routed: DataFrame, shard_count: int = SHARD_COUNT) -> Data
     per_shard = routed.groupBy("shard").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("record") + 2).alias("bytes")
     )
-    filled = all_shards(routed.sparkSession, shard_count).join(per_shard, "shard", "left").select(
-        "shard",
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
-    )
+    filled = fill_missing(per_shard, all_shards(routed.sparkSession, shard_count), "shard", ["records", "bytes"])
     total = F.sum("records").over(Window.partitionBy(F.lit(0)))
     return filled.withColumn("share", (F.col("records") / total).cast("double"))
 

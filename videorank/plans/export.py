@@ -37,11 +37,9 @@ def videos_to_records(videos: DataFrame, as_of: date | str | None = None, seed:
 
 
 def _per_shard(counts: DataFrame, spark: SparkSession) -> DataFrame:
-    from videorank.operators.reports import all_shards
+    from videorank.operators.reports import all_shards, fill_missing
 
-    return all_shards(spark).join(counts, "shard", "left").select(
-        "shard", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
-    )
+    return fill_missing(counts.select("shard", "records"), all_shards(spark), "shard", ["records"])
 
 
 def export_videos(

@@ -426,12 +426,10 @@ def export_videos_stream_job(spark: SparkSession, data_dir: str, out: str | None
     stream = scan_video_stream(spark, data_dir, "videos.parquet", maxFilesPerTrigger=1)
     query = start_export_stream(stream, f"{work}/shards", f"{work}/checkpoint", as_of, seed)
     query.awaitTermination()
-    from videorank.operators.reports import all_shards
+    from videorank.operators.reports import all_shards, fill_missing
 
     totals = shard_totals(spark, f"{work}/shards")
-    return all_shards(spark).join(totals, "shard", "left").select(
-        "shard", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
-    )
+    return fill_missing(totals, all_shards(spark), "shard", ["records"])
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["VIDEO_COLUMNS", "STAT_COUNTERS"]

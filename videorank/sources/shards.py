@@ -91,8 +91,9 @@ def stage_shards(
     data = records.select(*cols)
     if layout == "flat":
         # Hash-partitioning on the shard keeps each shard in one task, so it ends up as a single
-        # part file; adaptive execution may pack several small shards into one task.
-        data = data.repartition("shard")
+        # part file. Up to one task per shard, but no more tasks than the cluster runs at once.
+        tasks = max(1, min(shard_count, records.sparkSession.sparkContext.defaultParallelism))
+        data = data.repartition(tasks, "shard")
     else:
         # Adaptive rebalancing splits a hot shard over several tasks and packs small ones together.
         data = data.hint("rebalance", "shard")
