@@ -7,6 +7,7 @@ from videorank.functions.ranking import (
     counter_unusable,
     engagement_score,
     freshness_score,
+    normalize_rank,
     rank_draw,
     rank_hashtags,
     rank_status,
@@ -28,6 +29,7 @@ __all__ = [
     "freshness_score",
     "join_line_breaks",
     "log2_or_special",
+    "normalize_rank",
     "publish_date",
     "rank_draw",
     "rank_hashtags",

@@ -144,12 +144,17 @@ def rank_draw(key_col: Column, seed: int = 0) -> Column:
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(10)).cast("int")
 
 
-def normalized_rank(status_col: Column, score_col: Column, draw_col: Column) -> Column:
-    """Keep scores 10..199, redraw lower ones into 0..9 and higher ones into 191..200; untitled is 0."""
+def normalize_rank(score_col: Column, key_col: Column, seed: int = 0) -> Column:
+    """Keep scores 10..199, redraw lower ones into 0..9 and higher ones into 191..200.
+
+    This is not a clamp: a score of exactly 200 is redrawn too. A null score (an untitled video,
+    which has none) gives rank 0. The redraw is :func:`rank_draw` of the key.
+    """
+    draw = rank_draw(key_col, seed)
     return (
-        F.when(status_col == "no_title", F.lit(0))
-        .when(score_col < 10, draw_col)
-        .when(score_col > 199, F.lit(191) + draw_col)
+        F.when(score_col.isNull(), F.lit(0))
+        .when(score_col < 10, draw)
+        .when(score_col > 199, F.lit(191) + draw)
         .otherwise(score_col)
         .cast("int")
     )

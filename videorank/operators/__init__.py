@@ -2,7 +2,13 @@
 
 from videorank.operators.catalog import filter_titled, preview_videos, project_catalog
 from videorank.operators.dedupe import dedupe_videos, latest_versions
-from videorank.operators.profile import count_all, count_null, distinct_key_report, key_and_row_counts
+from videorank.operators.profile import (
+    count_all,
+    count_null,
+    distinct_key_report,
+    key_and_row_counts,
+    table_size_report,
+)
 from videorank.operators.quality import unrankable_rows, validate_videos
 from videorank.operators.ranking import rank_videos, score_with_fallback
 from videorank.operators.records import fill_export_defaults, render_records
@@ -49,6 +55,7 @@ __all__ = [
     "routing_mismatch_audit",
     "score_with_fallback",
     "shard_load_report",
+    "table_size_report",
     "top_ranked_videos",
     "unrankable_rows",
     "validate_videos",

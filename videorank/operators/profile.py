@@ -25,15 +25,19 @@ def count_all(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def count_null(tables: dict[str, DataFrame]) -> DataFrame:
-    """``(table_name, column_name, nulls, rows)`` for every column: one aggregate pass per table."""
+def count_null(tables: dict[str, DataFrame], cols: list[str] | None = None) -> DataFrame:
+    """``(table_name, column_name, nulls, rows)`` per column (all, or ``cols`` where present).
+
+    One aggregate pass per table; the wide result is turned into rows with ``stack``.
+    """
     frames = []
     for name, df in tables.items():
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)]
+        columns = [c for c in df.columns if cols is None or c in cols]
+        aggs = [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]
         wide = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-        pairs = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(df.columns))
+        pairs = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(columns))
         long = wide.selectExpr(
-            f"'{name}' AS table_name", f"stack({len(df.columns)}, {pairs}) AS (column_name, nulls)", "rows"
+            f"'{name}' AS table_name", f"stack({len(columns)}, {pairs}) AS (column_name, nulls)", "rows"
         )
         frames.append(long.select("table_name", "column_name", F.col("nulls").cast("bigint"), "rows"))
     return _union(frames)
@@ -87,3 +91,13 @@ def distinct_key_report(
         )
         return report.withColumn("line", size_line(F.col("table_name"), F.col("discounted")))
     return report.withColumn("line", size_line(F.col("table_name"), F.col("keys")))
+
+
+def table_size_report(
+    tables: dict[str, DataFrame],
+    keys: dict[str, str],
+    approx: bool = False,
+    discount_pct: int = 0,
+) -> DataFrame:
+    """Distinct keys per named table (key column from ``keys``) with the formatted count line."""
+    return distinct_key_report([(name, df, keys[name]) for name, df in tables.items()], approx, 0.01, discount_pct)

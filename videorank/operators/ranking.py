@@ -14,8 +14,7 @@ from videorank.functions.ranking import (
     dislikes_points,
     freshness_score,
     likes_points,
-    normalized_rank,
-    rank_draw,
+    normalize_rank,
     rank_hashtags,
     rank_status,
     recency_tags,
@@ -79,9 +78,7 @@ def rank_videos(df: DataFrame, as_of: date | str | None = None, seed: int = 0) -
     Everything is a built-in expression, so the whole step runs in one code-generated stage.
     """
     scored = score_with_fallback(df, as_of)
-    ranked = scored.withColumn(
-        "xrank", normalized_rank(F.col("rank_status"), F.col("score"), rank_draw(F.col("video_id"), seed))
-    )
+    ranked = scored.withColumn("xrank", normalize_rank(F.col("score"), F.col("video_id"), seed))
     return ranked.withColumn(
         "hashtags", rank_hashtags(F.col("xrank"), F.col("age_tags"), F.col("age_days"), F.col("absolute_rank"))
     )

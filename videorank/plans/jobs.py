@@ -49,7 +49,7 @@ def scan_videos_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_videos_job(spark: SparkSession, data_dir: str, sql: str = catalog.CATALOG_SQL) -> DataFrame:
     """A SQL statement over the view ``video`` (by default the titled rows in catalog form)."""
-    return query_videos(spark, videos(spark, data_dir), sql)
+    return query_videos(videos(spark, data_dir), sql)
 
 
 def filter_titled_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ def conform_videos(df: DataFrame) -> DataFrame:
 def scan_videos(spark: SparkSession, format: str = "parquet", path: str | None = None, **options) -> DataFrame:
     """Full scan of the video table through any Spark source, conformed to the 33-column schema.
 
-    ``format`` and ``options`` go straight to ``spark.read``; a Cassandra table, for instance, is
-    ``scan_videos(spark, "org.apache.spark.sql.cassandra", keyspace=..., table=...)``.
+    ``format`` and ``options`` go straight to ``spark.read``, so a table in another store is read by
+    its connector's format name and options, with the connector on the classpath.
     """
     reader = spark.read.format(format).options(**options)
     df = reader.load(path) if path is not None else reader.load()
@@ -58,10 +58,10 @@ def scan_video_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.load(folder)
 
 
-def query_videos(spark: SparkSession, videos: DataFrame, sql: str) -> DataFrame:
+def query_videos(videos: DataFrame, sql: str) -> DataFrame:
     """Register the video table as the temporary view ``video`` and run ``sql`` over it."""
     videos.createOrReplaceTempView(VIDEO_VIEW)
-    return spark.sql(sql)
+    return videos.sparkSession.sql(sql)
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
