@@ -117,9 +117,13 @@ def stage_shards(
 
 def _record_counts(observation: Observation, shard_count: int) -> dict[int, int]:
     got = observation.get
-    counts = {int(row["x"]): int(row["y"]) for row in (got.get("histogram") or [])}
-    if len(counts) > shard_count or sum(counts.values()) != int(got.get("records") or 0):
+    bins = got.get("histogram") or []
+    # Exact only while every bin is one whole shard number; a merged bin would show otherwise.
+    if any(float(b["x"]) != int(b["x"]) or not 0 <= int(b["x"]) < shard_count for b in bins):
         raise RuntimeError("shard numbers outside 0..n-1 reached the writer")
+    counts = {int(b["x"]): int(b["y"]) for b in bins}
+    if sum(counts.values()) != int(got.get("records") or 0):
+        raise RuntimeError("per-shard counts do not add up to the records written")
     return counts
 
 
