@@ -137,17 +137,15 @@ def test_blank_line_in_title_splits_on_read(spark, workdir):
     assert read_shards(spark, path, "flat").count() == 3
 
 
-def test_shard_histogram_is_exact_under_skew(spark):
-    from pyspark.sql import Observation
-
-    from videorank.sources.shards import _record_counts, _shard_histogram
+def test_shard_counts_are_exact_under_skew(spark):
+    from videorank.sources.shards import _observe_counts, _record_counts
 
     # A third of the rows in one shard, the rest spread over all 201, across many tasks.
     df = spark.range(0, 300000, numPartitions=37).select(
         F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 201).cast("int").alias("shard")
     )
-    obs = Observation("hist")
-    df.observe(obs, *_shard_histogram(201)).write.mode("overwrite").format("noop").save()
-    got = _record_counts(obs, 201)
+    observed, observations = _observe_counts(df, 201)
+    observed.write.mode("overwrite").format("noop").save()
+    got = _record_counts(observations, 201)
     want = {r["shard"]: r["count"] for r in df.groupBy("shard").count().collect()}
-    assert got == want
+    assert {k: v for k, v in got.items() if v} == want

@@ -8,10 +8,10 @@ Two layouts:
 * ``partitioned`` – ``shard=<n>/part-*`` folders, every one of the 201 present. Hot shards are
   split over several tasks by adaptive rebalancing, and runs can be appended.
 
-Every record is written followed by a blank line (record, LF, LF) in UTF-8. The per-shard record
-and byte counts are observed while the files are written, in the same single pass, and stored
-in a small Parquet manifest under ``_manifest``. The manifest is written last, so an output
-without one for a run is a run that did not finish.
+Every record is written followed by a blank line (record, LF, LF) in UTF-8. Per-shard record
+counts are observed while the files are written, in the same single pass, and the bytes are the
+written file sizes; both go into a small Parquet manifest under ``_manifest``. The manifest is
+written last, so an output without one for a run is a run that did not finish.
 """
 
 from __future__ import annotations
@@ -55,16 +55,25 @@ def _path(jvm, parent, child: str):
     return jvm.org.apache.hadoop.fs.Path(parent, child)
 
 
-def _shard_histogram(shard_count: int):
-    """Records per shard as a streaming histogram with one bin per shard value.
+# Per-shard counts are observed in groups: one aggregate per shard, a few dozen per observed node,
+# which keeps each node's generated code small.
+METRICS_PER_NODE = 67
 
-    With no more distinct values than bins the histogram never merges bins, so its counts are
-    exact; it is one cheap aggregate where a count per shard would be hundreds.
-    """
-    return [
-        F.histogram_numeric(F.col("shard"), F.lit(shard_count)).alias("histogram"),
-        F.count(F.lit(1)).alias("records"),
-    ]
+
+def _observe_counts(data: DataFrame, shard_count: int) -> tuple[DataFrame, list[Observation]]:
+    """Attach exact per-shard record counts to ``data``, collected as it is written."""
+    observations = []
+    for start in range(0, shard_count, METRICS_PER_NODE):
+        observation = Observation(f"shards-{uuid.uuid4().hex}")
+        metrics = [
+            F.count_if(F.col("shard") == n).alias(f"records_{n}")
+            for n in range(start, min(start + METRICS_PER_NODE, shard_count))
+        ]
+        if start == 0:
+            metrics.append(F.count(F.lit(1)).alias("records"))
+        data = data.observe(observation, *metrics)
+        observations.append(observation)
+    return data, observations
 
 
 def stage_shards(
@@ -74,11 +83,12 @@ def stage_shards(
     mode: str = "overwrite",
     shard_count: int = SHARD_COUNT,
     extra_partitions: tuple[str, ...] = (),
-) -> Observation:
+) -> list[Observation]:
     """Write the records of ``records`` (columns ``shard``, ``record``) as Spark part files.
 
     This is the distributed step of :func:`write_shards`; the output is not complete until
-    :func:`publish_shards` has run. Returns the observation holding per-shard counts.
+    :func:`publish_shards` has run. Returns the observations holding per-shard counts. They are
+    taken in the writing stage itself, where a retried task's update is counted once.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}")
@@ -86,7 +96,6 @@ def stage_shards(
         raise ValueError("mode must be 'overwrite' or 'append'")
     if layout == "flat" and mode != "overwrite":
         raise ValueError("the flat layout holds one file per shard and can only be overwritten")
-    observation = Observation(f"shards-{uuid.uuid4().hex}")
     cols = [F.col("shard").cast("int").alias("shard"), F.col("record"), *[F.col(c) for c in extra_partitions]]
     data = records.select(*cols)
     if layout == "flat":
@@ -97,8 +106,8 @@ def stage_shards(
     else:
         # Adaptive rebalancing splits a hot shard over several tasks and packs small ones together.
         data = data.hint("rebalance", "shard")
-    data = data.sortWithinPartitions("shard", *extra_partitions, "record").observe(
-        observation, *_shard_histogram(shard_count)
+    data, observations = _observe_counts(
+        data.sortWithinPartitions("shard", *extra_partitions, "record"), shard_count
     )
     writer = (
         data.write.mode(mode)
@@ -112,18 +121,16 @@ def stage_shards(
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if extra_partitions else "static")
     writer.text(path)
-    return observation
+    return observations
 
 
-def _record_counts(observation: Observation, shard_count: int) -> dict[int, int]:
-    got = observation.get
-    bins = got.get("histogram") or []
-    # Exact only while every bin is one whole shard number; a merged bin would show otherwise.
-    if any(float(b["x"]) != int(b["x"]) or not 0 <= int(b["x"]) < shard_count for b in bins):
-        raise RuntimeError("shard numbers outside 0..n-1 reached the writer")
-    counts = {int(b["x"]): int(b["y"]) for b in bins}
+def _record_counts(observations: list[Observation], shard_count: int) -> dict[int, int]:
+    got: dict = {}
+    for observation in observations:
+        got.update(observation.get)
+    counts = {n: int(got.get(f"records_{n}") or 0) for n in range(shard_count)}
     if sum(counts.values()) != int(got.get("records") or 0):
-        raise RuntimeError("per-shard counts do not add up to the records written")
+        raise RuntimeError("shard numbers outside 0..n-1 reached the writer")
     return counts
 
 
@@ -187,7 +194,7 @@ def _partitioned_sizes(spark: SparkSession, path: str, shard_count: int) -> dict
 
 def publish_shards(
     spark: SparkSession,
-    observation: Observation,
+    observations: list[Observation],
     path: str,
     layout: str = "flat",
     params: dict | None = None,
@@ -200,7 +207,7 @@ def publish_shards(
     shard holds now less what earlier recorded runs wrote there (the separator counted).
     Returns the run id under which the counts were recorded.
     """
-    counts = _record_counts(observation, shard_count)
+    counts = _record_counts(observations, shard_count)
     run_id = run_id or uuid.uuid4().hex
     if layout == "flat":
         sizes = _finish_flat(spark, path, shard_count)
@@ -236,8 +243,8 @@ def write_shards(
     (partitioned layout) adds this run's records next to what the shards already hold.
     """
     spark = records.sparkSession
-    observation = stage_shards(records, path, layout, mode, shard_count)
-    run_id = publish_shards(spark, observation, path, layout, params, shard_count=shard_count)
+    observations = stage_shards(records, path, layout, mode, shard_count)
+    run_id = publish_shards(spark, observations, path, layout, params, shard_count=shard_count)
     return run_counts(spark, path, run_id)
 
 

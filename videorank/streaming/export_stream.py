@@ -43,8 +43,8 @@ def start_export_stream(
             .select("shard", "record")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        observation = stage_shards(records, path, "partitioned", "overwrite", extra_partitions=("batch_id",))
-        publish_shards(batch.sparkSession, observation, path, "partitioned", params, run_id=f"batch-{batch_id}")
+        observations = stage_shards(records, path, "partitioned", "overwrite", extra_partitions=("batch_id",))
+        publish_shards(batch.sparkSession, observations, path, "partitioned", params, run_id=f"batch-{batch_id}")
 
     writer = videos_stream.writeStream.foreachBatch(export_batch).option("checkpointLocation", checkpoint)
     if query_name:
