@@ -27,3 +27,12 @@ def test_matches_reference_sf001(spark, data_root, name):
 def test_matches_reference_small(spark, data_root, name):
     folder = str(data_root / "sf0.001")
     assert diff(job(name)(spark, folder), folder, SQL[name]) is None
+
+
+@pytest.mark.parametrize("name", sorted(set(SQL) - WRITERS))
+def test_matches_reference_odd_rows(spark, data_root, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    folder = data_root / "odd"
+    if not folder.exists():
+        pytest.skip("no odd-rows copy of the tables")
+    assert diff(job(name)(spark, str(folder)), str(folder), SQL[name]) is None

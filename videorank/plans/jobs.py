@@ -36,6 +36,18 @@ def videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_videos(spark, "parquet", path=f"{data_dir.rstrip('/')}/videos.parquet")
 
 
+# What ranking reads, plus the row identity; deduplicating only these keeps the scan narrow
+# (the winning version is the same whichever columns ride along, as copies are identical).
+RANK_INPUTS = ["video_id", "ts_data_update", "video_title", "ts_video_published", "stats_views", "stats_likes",
+               "stats_dislikes"]
+
+
+def latest_videos(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """The latest version of each video, limited to the ranking inputs and ``extra`` columns."""
+    keep = RANK_INPUTS + [c for c in extra or [] if c not in RANK_INPUTS]
+    return dedupe.dedupe_videos(videos(spark, data_dir).select(*keep))
+
+
 def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
     return {name: load_table(spark, data_dir, name) for name in names}
 
@@ -203,8 +215,10 @@ def latest_stat_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.latest_stat_snapshots(load_table(spark, data_dir, "stat_updates"))
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = dedupe.dedupe_videos(videos(spark, data_dir))
+def _merged(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest video rows with the stats feed applied (all columns, or the ranking inputs and ``columns``)."""
+    latest = (dedupe.dedupe_videos(videos(spark, data_dir)) if columns is None
+              else latest_videos(spark, data_dir, columns))
     return stats.merge_stat_updates(latest, load_table(spark, data_dir, "stat_updates"))
 
 
@@ -226,7 +240,7 @@ def merge_stat_updates_job(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def rerank_after_stats_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE, seed: int = 0) -> DataFrame:
-    ranked = ranking.rank_videos(_merged(spark, data_dir), as_of, seed)
+    ranked = ranking.rank_videos(_merged(spark, data_dir, ["ts_stats_update", *STAT_COUNTERS]), as_of, seed)
     return ranked.select("video_id", *ranking.RANK_COLUMNS)
 
 
@@ -264,7 +278,7 @@ def stream_rerank_videos_job(spark: SparkSession, data_dir: str, as_of: date = C
 
     work = out or new_work_dir(spark, "rerank-stream")
     winners_path = _stream_winners(spark, data_dir, work)
-    merged = merged_from_winners(dedupe.dedupe_videos(videos(spark, data_dir)), winners_path)
+    merged = merged_from_winners(latest_videos(spark, data_dir, ["ts_stats_update", *STAT_COUNTERS]), winners_path)
     return ranking.rank_videos(merged, as_of, seed).select("video_id", *ranking.RANK_COLUMNS)
 
 
@@ -329,17 +343,17 @@ def shard_load_report_job(spark: SparkSession, data_dir: str, as_of: date = CATA
 
 
 def top_ranked_videos_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE, k: int = 100) -> DataFrame:
-    latest = dedupe.dedupe_videos(videos(spark, data_dir))
+    latest = latest_videos(spark, data_dir)
     return reports.top_ranked_videos(ranking.score_with_fallback(latest, as_of), k)
 
 
 def channel_rank_summary_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE) -> DataFrame:
-    latest = ranking.score_with_fallback(dedupe.dedupe_videos(videos(spark, data_dir)), as_of)
+    latest = ranking.score_with_fallback(latest_videos(spark, data_dir, ["channel_id"]), as_of)
     return reports.channel_rank_summary(latest, load_table(spark, data_dir, "channels"))
 
 
 def category_rank_summary_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE) -> DataFrame:
-    latest = ranking.score_with_fallback(dedupe.dedupe_videos(videos(spark, data_dir)), as_of)
+    latest = ranking.score_with_fallback(latest_videos(spark, data_dir, ["video_category_id"]), as_of)
     return reports.category_rank_summary(latest, load_table(spark, data_dir, "video_categories"))
 
 
