@@ -1,5 +1,6 @@
 """DataFrame-to-DataFrame steps of the export and its reports."""
 
+from videorank.operators.crawl import site_of, site_rollup
 from videorank.operators.catalog import filter_titled, preview_videos, project_catalog
 from videorank.operators.dedupe import dedupe_videos, latest_versions
 from videorank.operators.profile import (
@@ -15,6 +16,7 @@ from videorank.operators.records import fill_export_defaults, render_records
 from videorank.operators.reports import (
     age_band_counts,
     category_rank_summary,
+    channel_freshness_report,
     channel_rank_summary,
     rank_status_report,
     shard_load_report,
@@ -26,6 +28,7 @@ from videorank.operators.stats import (
     combine_winners,
     latest_stat_snapshots,
     merge_stat_updates,
+    stats_feed_lag_report,
     winning_snapshots,
 )
 
@@ -33,6 +36,7 @@ __all__ = [
     "age_band_counts",
     "apply_snapshots",
     "category_rank_summary",
+    "channel_freshness_report",
     "channel_rank_summary",
     "combine_winners",
     "count_all",
@@ -55,6 +59,9 @@ __all__ = [
     "routing_mismatch_audit",
     "score_with_fallback",
     "shard_load_report",
+    "site_of",
+    "site_rollup",
+    "stats_feed_lag_report",
     "table_size_report",
     "top_ranked_videos",
     "unrankable_rows",

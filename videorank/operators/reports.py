@@ -108,3 +108,29 @@ def category_rank_summary(ranked_latest: DataFrame, categories: DataFrame) -> Da
     return summary.join(titles, "video_category_id", "left").select(
         "video_category_id", "category_title", "videos", "ok_videos", "mean_absolute_rank"
     )
+
+
+# The year-scale bands a channel's videos are counted in, by their first tag.
+FRESHNESS_BANDS = [("up1year", 365), ("up2years", 730), ("up3years", 1095)]
+
+
+def channel_freshness_report(latest: DataFrame, as_of=None) -> DataFrame:
+    """Per channel (null ids form one group): latest videos per age band and the share under a year.
+
+    Bands follow the age band of the publication date; videos without one are counted apart.
+    Conditional counts keep it one aggregate with a partial step, even for the hottest channel.
+    """
+    from videorank.functions.ranking import age_days
+
+    age = age_days(F.col("ts_video_published"), as_of)
+    aged = latest.select("channel_id", age.alias("_age"))
+    counts = [F.count(F.lit(1)).alias("videos")]
+    low = None
+    for name, bound in FRESHNESS_BANDS:
+        test = F.col("_age") <= bound if low is None else (F.col("_age") > low) & (F.col("_age") <= bound)
+        counts.append(F.count_if(test).alias(name))
+        low = bound
+    counts.append(F.count_if(F.col("_age") > low).alias("over3years"))
+    counts.append(F.count_if(F.col("_age").isNull()).alias("no_date"))
+    report = aged.groupBy("channel_id").agg(*counts)
+    return report.withColumn("fresh_share", (F.col("up1year") / F.col("videos")).cast("double"))

@@ -73,3 +73,30 @@ def apply_snapshots(latest_videos: DataFrame, winners: DataFrame) -> DataFrame:
 def merge_stat_updates(latest_videos: DataFrame, updates: DataFrame) -> DataFrame:
     """The latest video rows with the stats feed applied (all video columns plus ``updated``)."""
     return apply_snapshots(latest_videos, winning_snapshots(updates))
+
+
+# A snapshot counts as late when it arrives more than a day after it was measured.
+LATE_AFTER_SECONDS = 86_400
+
+
+def stats_feed_lag_report(updates: DataFrame) -> DataFrame:
+    """Per feed source: snapshots, late ones, the arrival lag (median, 99th percentile, maximum, in
+    seconds) and snapshots with a negative view count; repeated deliveries count once.
+
+    The lag sizes how long the stream must keep accepting a video's older measurements.
+    """
+    once = updates.groupBy("update_id").agg(
+        F.first("source").alias("source"),
+        F.first("ts_stats_update").alias("measured"),
+        F.first("ts_ingested").alias("ingested"),
+        F.first("stats_views").alias("stats_views"),
+    )
+    lag = (F.unix_micros("ingested") - F.unix_micros("measured")) / 1_000_000
+    return once.withColumn("lag", lag).groupBy("source").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_snapshots"),
+        F.percentile_approx("lag", 0.5, 10000).cast("double").alias("median_lag_seconds"),
+        F.percentile_approx("lag", 0.99, 10000).cast("double").alias("p99_lag_seconds"),
+        F.max("lag").cast("double").alias("max_lag_seconds"),
+        F.count_if(F.col("stats_views") < 0).alias("negative_views"),
+    )

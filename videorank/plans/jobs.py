@@ -357,6 +357,26 @@ def category_rank_summary_job(spark: SparkSession, data_dir: str, as_of: date =
     return reports.category_rank_summary(latest, load_table(spark, data_dir, "video_categories"))
 
 
+def channel_freshness_report_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE) -> DataFrame:
+    """How fresh each channel's catalog is: latest videos per age band."""
+    return reports.channel_freshness_report(latest_videos(spark, data_dir, ["channel_id"]), as_of)
+
+
+# ---- feed and crawl reports ----------------------------------------------------------------
+
+def stats_feed_lag_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival lag and late share of the stats feed per source."""
+    return stats.stats_feed_lag_report(load_table(spark, data_dir, "stat_updates"))
+
+
+def site_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl facts per site, with the host spellings of one site rolled together."""
+    from videorank.operators.crawl import site_rollup
+
+    t = _tables(spark, data_dir, ["web_domains", "web_visits", "web_links"])
+    return site_rollup(t["web_domains"], t["web_visits"], t["web_links"])
+
+
 # ---- shard outputs -----------------------------------------------------------------------
 
 def export_videos_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE,
