@@ -54,3 +54,24 @@ def test_rank_laws(spark, vids):
         assert r["hashtags"] == f"xrank{r['xrank']} {r['age_tags']} days{r['age_days']} absolute{r['absolute_rank']}"
     spread = rank_videos(df.repartition(7), CATALOG_DATE, 0).select("video_id", "hashtags")
     assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, ranked.select("video_id", "hashtags").collect()))
+
+
+title_or_plant = st.one_of(
+    st.none(), st.text(max_size=12),
+    st.sampled_from(["hashtags=xrank150 a b", "x hashtags=xrank7 a b", "hashtags=xrank999 a b", "hashtags=xr a b",
+                     "hashtags=xrank12 a\nb c", "a\n\nb"]),
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.text(min_size=1, max_size=8), title_or_plant, title_or_plant, st.text(max_size=20)),
+                min_size=1, max_size=25))
+def test_export_shard_equals_shard_read_from_record(spark, rows):
+    from videorank.operators.routing import route_records
+    from videorank.plans.export import videos_to_records
+
+    vids = [dict(video_id=i, video_title=t, video_tags=g, video_text=x, ts_video_published=published(3),
+                 stats_views=1, stats_likes=1, stats_dislikes=1) for i, t, g, x in rows]
+    routed = videos_to_records(video_rows(spark, vids), CATALOG_DATE, 0)
+    reread = route_records(routed.withColumnRenamed("shard", "fast")).select("fast", "shard").collect()
+    assert all(r["fast"] == r["shard"] for r in reread)

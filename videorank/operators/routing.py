@@ -48,15 +48,11 @@ def route_uniform(df: DataFrame, shard_count: int = SHARD_COUNT, seed: int = 0)
     return df.withColumn("shard", uniform_shard(key, seed, shard_count))
 
 
-def routing_mismatch_audit(df: DataFrame, shard_count: int = SHARD_COUNT) -> DataFrame:
-    """Rows whose id, title or tags lines carry routing text, with the shard that text picks.
-
-    Only these three fields can plant it: the description is cleaned of '=' and the other lines
-    are numbers and dates. The result therefore needs no ranking.
-    """
+def framed_fields() -> Column:
+    """The id, title and tags lines of a record: the only lines that can carry routing text."""
     from videorank.operators.records import export_value
 
-    framed = F.concat(
+    return F.concat(
         F.lit("video_id="),
         export_value("video_id"),
         F.lit("\nvideo_title="),
@@ -64,8 +60,31 @@ def routing_mismatch_audit(df: DataFrame, shard_count: int = SHARD_COUNT) -> Dat
         F.lit("\nvideo_tags="),
         export_value("video_tags"),
     )
+
+
+def ranked_shard(shard_count: int = SHARD_COUNT) -> Column:
+    """The shard :func:`route_records` reads from a ranked row's record, without scanning the record.
+
+    Routing text can only stand in the id, title or tags lines, which come first; the description
+    is cleaned of '=' and the other lines hold numbers and dates. Otherwise the first match is the
+    hashtags line itself, whose first word is 'xrank<rank>'. So the shard is the planted one when
+    those three lines match, else the rank: the same answer, without running the pattern over
+    long descriptions.
+    """
+    framed = framed_fields()
+    return F.when(framed.rlike(ROUTE_PATTERN), shard_from_text(framed, shard_count)).otherwise(
+        F.col("xrank")
+    ).cast("int")
+
+
+def routing_mismatch_audit(df: DataFrame, shard_count: int = SHARD_COUNT) -> DataFrame:
+    """Rows whose id, title or tags lines carry routing text, with the shard that text picks.
+
+    Only these three fields can plant it: the description is cleaned of '=' and the other lines
+    are numbers and dates. The result therefore needs no ranking.
+    """
     return (
-        df.withColumn("_framed", framed)
+        df.withColumn("_framed", framed_fields())
         .where(F.col("_framed").rlike(ROUTE_PATTERN))
         .select(
             "video_id",

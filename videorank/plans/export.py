@@ -32,8 +32,17 @@ def export_params(as_of, seed: int, layout: str, **extra) -> dict:
 
 def videos_to_records(videos: DataFrame, as_of: date | str | None = None, seed: int = 0,
                       safe_lines: bool = False) -> DataFrame:
-    """Ranked, rendered and routed rows: every input column plus rank columns, ``record``, ``shard``."""
-    return route_records(render_records(rank_videos(videos, as_of, seed), safe_lines))
+    """Ranked, rendered and routed rows: every input column plus rank columns, ``record``, ``shard``.
+
+    The shard is the one the indexer's writer reads back from the record (:func:`route_records`),
+    computed from the leading fields and the rank rather than by scanning the whole record.
+    """
+    from videorank.operators.routing import ranked_shard
+
+    rendered = render_records(rank_videos(videos, as_of, seed), safe_lines)
+    if safe_lines:
+        return route_records(rendered)
+    return rendered.withColumn("shard", ranked_shard())
 
 
 def _per_shard(counts: DataFrame, spark: SparkSession) -> DataFrame:
