@@ -149,3 +149,43 @@ def test_shard_counts_are_exact_under_skew(spark):
     got = _record_counts(observations, 201)
     want = {r["shard"]: r["count"] for r in df.groupBy("shard").count().collect()}
     assert {k: v for k, v in got.items() if v} == want
+
+
+def test_flat_layout_concatenates_a_shard_written_in_parts(spark, workdir):
+    from videorank.sources.shards import _finish_flat, read_shards
+
+    df = sample(spark, 240)
+    want, routed = expected(spark, df)
+    path = workdir("parts")
+    # Write with hot shards split over tasks, as on a file system that can concatenate; a small
+    # advisory partition size makes adaptive rebalancing split shards even at this size.
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    try:
+        stage_shards(routed.select("shard", "record"), path, "flat", "overwrite", split_hot_shards=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    root = local(path)
+    multi = [d for d in os.listdir(root) if d.startswith("shard=")
+             and len([f for f in os.listdir(os.path.join(root, d)) if f.startswith("part-")]) > 1]
+    assert multi, "expected a shard written in several parts"
+
+    def local_concat(fs, target, sources):
+        # Stands in for the file system's concat: appends the sources to the target in order,
+        # dropping the local checksum file that no longer matches.
+        name = local(target.toString())
+        with open(name, "ab") as out:
+            for src in sources:
+                with open(local(src.toString()), "rb") as part:
+                    out.write(part.read())
+                os.remove(local(src.toString()))
+        crc = os.path.join(os.path.dirname(name), f".{os.path.basename(name)}.crc")
+        if os.path.exists(crc):
+            os.remove(crc)
+
+    sizes = _finish_flat(spark, path, SHARD_COUNT, concat=local_concat)
+    assert sorted(n for n in os.listdir(root) if n.endswith(".dat")) == sorted(f"video_{n}.dat" for n in range(SHARD_COUNT))
+    assert all(os.path.getsize(os.path.join(root, f"video_{n}.dat")) == sizes[n] for n in range(SHARD_COUNT))
+    spark.createDataFrame([("{}", 0, 0, 0)], "params string, shard int, records bigint, bytes bigint").write.parquet(
+        f"{path}/_manifest/run_id=test")
+    assert {(r["shard"], r["record"]) for r in read_shards(spark, path, "flat").collect()} == want

@@ -3,8 +3,10 @@
 Two layouts:
 
 * ``flat`` – exactly one file per shard, ``video_<n>.dat`` for n in 0..200, empty ones included,
-  as the search indexer expects. Each shard is written by one task, then its file is renamed into
-  place (at most 201 metadata operations). Overwrite only.
+  as the search indexer expects. Overwrite only. Where the file system concatenates files as a
+  metadata operation (HDFS), shards are written in parallel, a hot shard split over several
+  tasks, and each shard's parts are then concatenated into its file. Elsewhere each shard is
+  written by one task and its file renamed into place (at most 201 metadata operations).
 * ``partitioned`` – ``shard=<n>/part-*`` folders, every one of the 201 present. Hot shards are
   split over several tasks by adaptive rebalancing, and runs can be appended.
 
@@ -55,6 +57,33 @@ def _path(jvm, parent, child: str):
     return jvm.org.apache.hadoop.fs.Path(parent, child)
 
 
+# File systems whose concat joins files by moving blocks, without copying data.
+CONCAT_SCHEMES = ("hdfs", "viewfs")
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """True when the file system at ``path`` concatenates files without copying them."""
+    fs, _, _ = _hadoop(spark, path)
+    try:
+        return fs.getScheme() in CONCAT_SCHEMES
+    except Exception:
+        return False
+
+
+def _hadoop_concat(spark: SparkSession):
+    """``concat(fs, target, sources)`` through the Hadoop API (sources appended to target in order)."""
+    gateway = spark.sparkContext._gateway
+    jvm = spark.sparkContext._jvm
+
+    def concat(fs, target, sources) -> None:
+        array = gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(sources))
+        for i, source in enumerate(sources):
+            array[i] = source
+        fs.concat(target, array)
+
+    return concat
+
+
 # Per-shard counts are observed in groups: one aggregate per shard, a few dozen per observed node,
 # which keeps each node's generated code small.
 METRICS_PER_NODE = 67
@@ -83,12 +112,16 @@ def stage_shards(
     mode: str = "overwrite",
     shard_count: int = SHARD_COUNT,
     extra_partitions: tuple[str, ...] = (),
+    split_hot_shards: bool | None = None,
 ) -> list[Observation]:
     """Write the records of ``records`` (columns ``shard``, ``record``) as Spark part files.
 
     This is the distributed step of :func:`write_shards`; the output is not complete until
     :func:`publish_shards` has run. Returns the observations holding per-shard counts. They are
     taken in the writing stage itself, where a retried task's update is counted once.
+
+    ``split_hot_shards`` lets the flat layout spread a shard over several tasks; by default it does
+    so exactly where the file system can concatenate the parts afterwards.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}")
@@ -98,7 +131,9 @@ def stage_shards(
         raise ValueError("the flat layout holds one file per shard and can only be overwritten")
     cols = [F.col("shard").cast("int").alias("shard"), F.col("record"), *[F.col(c) for c in extra_partitions]]
     data = records.select(*cols)
-    if layout == "flat":
+    if layout == "flat" and split_hot_shards is None:
+        split_hot_shards = can_concatenate(records.sparkSession, path)
+    if layout == "flat" and not split_hot_shards:
         # Hash-partitioning on the shard keeps each shard in one task, so it ends up as a single
         # part file. Up to one task per shard, but no more tasks than the cluster runs at once.
         tasks = max(1, min(shard_count, records.sparkSession.sparkContext.defaultParallelism))
@@ -151,10 +186,12 @@ def _data_bytes(fs, folder) -> int:
     return total
 
 
-def _finish_flat(spark: SparkSession, path: str, shard_count: int) -> dict[int, int]:
-    """Rename each ``shard=<n>`` part file to ``video_<n>.dat``, create the empty shards, and
-    return the byte size of every shard file."""
+def _finish_flat(spark: SparkSession, path: str, shard_count: int, concat=None) -> dict[int, int]:
+    """Move each ``shard=<n>`` part file to ``video_<n>.dat`` (concatenating a shard written in
+    several parts), create the empty shards, and return the byte size of every shard file."""
     fs, jvm, root = _hadoop(spark, path)
+    if concat is None and can_concatenate(spark, path):
+        concat = _hadoop_concat(spark)
     found = fs.globStatus(_path(jvm, root, "shard=*/part-*")) or []
     parts: dict[int, list] = {}
     for status in found:
@@ -163,8 +200,8 @@ def _finish_flat(spark: SparkSession, path: str, shard_count: int) -> dict[int,
     sizes = {}
     for n in range(shard_count):
         target = _path(jvm, root, flat_shard_name(n))
-        files = parts.get(n, [])
-        if len(files) > 1:
+        files = sorted(parts.get(n, []), key=lambda st: st.getPath().getName())
+        if len(files) > 1 and concat is None:
             raise RuntimeError(f"shard {n} was written as {len(files)} files; expected one")
         if not files:
             fs.create(target, True).close()
@@ -172,7 +209,9 @@ def _finish_flat(spark: SparkSession, path: str, shard_count: int) -> dict[int,
             continue
         if not fs.rename(files[0].getPath(), target):
             raise RuntimeError(f"could not move {files[0].getPath()} to {target}")
-        sizes[n] = int(files[0].getLen())
+        if len(files) > 1:
+            concat(fs, target, [st.getPath() for st in files[1:]])
+        sizes[n] = sum(int(st.getLen()) for st in files)
         # The folder was made by this run's write and holds no data once its file has moved.
         fs.delete(files[0].getPath().getParent(), True)
     return sizes
@@ -236,6 +275,7 @@ def write_shards(
     mode: str = "overwrite",
     params: dict | None = None,
     shard_count: int = SHARD_COUNT,
+    split_hot_shards: bool | None = None,
 ) -> DataFrame:
     """Write each record to its shard and return ``(shard, records, bytes)`` for this run.
 
@@ -243,7 +283,7 @@ def write_shards(
     (partitioned layout) adds this run's records next to what the shards already hold.
     """
     spark = records.sparkSession
-    observations = stage_shards(records, path, layout, mode, shard_count)
+    observations = stage_shards(records, path, layout, mode, shard_count, split_hot_shards=split_hot_shards)
     run_id = publish_shards(spark, observations, path, layout, params, shard_count=shard_count)
     return run_counts(spark, path, run_id)
 
