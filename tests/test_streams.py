@@ -79,3 +79,29 @@ def test_stream_merge_matches_batch_in_arrival_order(spark, workdir):
     cols = ["video_id", "ts_stats_update", *STAT_COUNTERS, "updated"]
     batch = merge_stat_updates(dedupe_videos(videos), updates)
     assert sorted(map(tuple, streamed.select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))
+
+
+def test_stream_rerank_follows_each_batch(spark, workdir):
+    from videorank.operators import rank_videos
+    from videorank.operators.ranking import RANK_COLUMNS
+    from videorank.streaming import current_ranks, rerank_changed
+
+    updates = updates_frame(spark)
+    videos = video_rows(spark, [dict(video_id="a", video_title="t", ts_video_published=published(2), stats_views=0,
+                                     stats_likes=0, stats_dislikes=0),
+                                dict(video_id="b", video_title="u", ts_video_published=published(40), stats_views=0,
+                                     stats_likes=0, stats_dislikes=0),
+                                dict(video_id="q", video_title="quiet", ts_video_published=published(9))])
+    latest = dedupe_videos(videos)
+    feed = workdir("feed")
+    arrivals = sorted({r[0] for r in updates.select("ts_ingested").collect()})
+    for k, t in enumerate(arrivals):
+        updates.where(F.col("ts_ingested") == F.lit(t)).coalesce(1).write.parquet(f"{feed}/batch{k:02d}")
+    work = workdir("rerank")
+    src = spark.readStream.schema(updates.schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/batch*")
+    start_winner_stream(src, f"{work}/winners", f"{work}/ck",
+                        on_batch=rerank_changed(latest, f"{work}/ranks", CATALOG_DATE)).awaitTermination()
+    assert spark.read.parquet(f"{work}/ranks").select("batch_id").distinct().count() > 1
+    streamed = current_ranks(latest, f"{work}/ranks", CATALOG_DATE)
+    batch = rank_videos(merge_stat_updates(latest, updates), CATALOG_DATE).select("video_id", *RANK_COLUMNS)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))

@@ -41,18 +41,19 @@ def latest_stat_snapshots(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_snapshots(latest_videos: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_snapshots(latest_videos: DataFrame, winners: DataFrame, how: str = "left") -> DataFrame:
     """Upsert winning snapshots into one-row-per-video data, as the keyed store applies writes.
 
     A snapshot applies when it exists and the row's ``ts_stats_update`` is null or earlier; then
     the row takes its time and each counter it carries (a null counter keeps the stored value).
     Snapshots for unknown videos add no row. ``updated`` tells whether a snapshot applied.
-    Both inputs are keyed by ``video_id``, so the join has no hot key.
+    Both inputs are keyed by ``video_id``, so the join has no hot key. ``how="inner"`` keeps only
+    the videos that have a snapshot.
     """
     columns = latest_videos.columns
     v = latest_videos.alias("v")
     w = winners.alias("s")
-    joined = v.join(w, F.col("v.video_id") == F.col("s.video_id"), "left")
+    joined = v.join(w, F.col("v.video_id") == F.col("s.video_id"), how)
     applies = F.col("s.winner").isNotNull() & (
         F.col("v.ts_stats_update").isNull() | (F.col("v.ts_stats_update") < F.col("s.winner.ts_stats_update"))
     )

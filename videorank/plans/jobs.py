@@ -244,7 +244,7 @@ def rerank_after_stats_job(spark: SparkSession, data_dir: str, as_of: date = CAT
     return ranked.select("video_id", *ranking.RANK_COLUMNS)
 
 
-def _stream_winners(spark: SparkSession, data_dir: str, work: str) -> str:
+def _stream_winners(spark: SparkSession, data_dir: str, work: str, on_batch=None) -> str:
     from videorank.streaming.stats_stream import start_winner_stream
 
     schema = load_table(spark, data_dir, "stat_updates").schema
@@ -255,7 +255,7 @@ def _stream_winners(spark: SparkSession, data_dir: str, work: str) -> str:
         .parquet(data_dir)
     )
     winners_path = f"{work}/winners"
-    query = start_winner_stream(feed, winners_path, f"{work}/checkpoint")
+    query = start_winner_stream(feed, winners_path, f"{work}/checkpoint", on_batch=on_batch)
     query.awaitTermination()
     return winners_path
 
@@ -273,13 +273,14 @@ def merge_stat_updates_stream_job(spark: SparkSession, data_dir: str, out: str |
 
 def stream_rerank_videos_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE, seed: int = 0,
                              out: str | None = None) -> DataFrame:
-    """Keep ranks current as the stats feed streams in; returns the ranks after all of it arrived."""
-    from videorank.streaming.stats_stream import merged_from_winners
+    """Keep ranks current as the stats feed streams in: every micro-batch re-ranks the videos whose
+    counters it changed. Returns the current ranks once all of the feed has arrived."""
+    from videorank.streaming.stats_stream import current_ranks, rerank_changed
 
     work = out or new_work_dir(spark, "rerank-stream")
-    winners_path = _stream_winners(spark, data_dir, work)
-    merged = merged_from_winners(latest_videos(spark, data_dir, ["ts_stats_update", *STAT_COUNTERS]), winners_path)
-    return ranking.rank_videos(merged, as_of, seed).select("video_id", *ranking.RANK_COLUMNS)
+    latest = latest_videos(spark, data_dir, ["ts_stats_update", *STAT_COUNTERS])
+    _stream_winners(spark, data_dir, work, on_batch=rerank_changed(latest, f"{work}/ranks", as_of, seed))
+    return current_ranks(latest, f"{work}/ranks", as_of, seed)
 
 
 # ---- table profiles ----------------------------------------------------------------------

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from videorank.schema import SHARD_COUNT
+from videorank.session import path_exists
 
 RECORD_SEPARATOR = "\n\n"
 MANIFEST_DIR = "_manifest"
@@ -290,8 +291,7 @@ def write_shards(
 
 def manifest(spark: SparkSession, path: str) -> DataFrame | None:
     """The manifest of the shards at ``path``, or ``None`` when no run has finished there."""
-    fs, jvm, root = _hadoop(spark, path)
-    if not fs.exists(_path(jvm, root, MANIFEST_DIR)):
+    if not path_exists(spark, f"{path.rstrip('/')}/{MANIFEST_DIR}"):
         return None
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path.rstrip('/')}/{MANIFEST_DIR}")
 

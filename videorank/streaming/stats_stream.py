@@ -10,11 +10,27 @@ never applied twice. The merged video table is the latest video rows joined to t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from videorank.operators.dedupe import latest_versions
+from videorank.operators.ranking import RANK_COLUMNS, rank_videos
 from videorank.operators.stats import apply_snapshots, combine_winners, winning_snapshots
+from videorank.session import path_exists
+
+
+def _store_by_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under its own ``batch_id`` partition; a replay replaces them."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
 
 
 def start_winner_stream(
@@ -23,18 +39,20 @@ def start_winner_stream(
     checkpoint: str,
     available_now: bool = True,
     query_name: str | None = None,
+    on_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start keeping each video's winning snapshot current in ``winners_path``."""
+    """Start keeping each video's winning snapshot current in ``winners_path``.
+
+    Each micro-batch carries, for every video it touched, that video's winner so far (the state's
+    maximum). ``on_batch(winners, batch_id)`` runs after they are stored, for work that follows the
+    changed videos, such as re-ranking them; it must be safe to repeat for the same batch id.
+    """
     winners = winning_snapshots(updates_stream)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(winners_path)
-        )
+        _store_by_batch(batch, winners_path, batch_id)
+        if on_batch is not None:
+            on_batch(batch, batch_id)
 
     writer = (
         winners.writeStream.outputMode("update")
@@ -56,3 +74,31 @@ def read_winners(spark: SparkSession, winners_path: str) -> DataFrame:
 def merged_from_winners(latest_videos: DataFrame, winners_path: str) -> DataFrame:
     """The merged video table: latest video rows with the stored winning snapshots applied."""
     return apply_snapshots(latest_videos, read_winners(latest_videos.sparkSession, winners_path))
+
+
+def rerank_changed(latest_videos: DataFrame, ranks_path: str, as_of, seed: int = 0) -> Callable[[DataFrame, int], None]:
+    """A per-batch step that re-ranks the videos whose winning snapshot just changed.
+
+    The batch's winners are applied to those videos' latest rows (an inner join, so only they are
+    ranked) and their new ranks are stored under the batch id in ``ranks_path``.
+    """
+
+    def rerank(batch_winners: DataFrame, batch_id: int) -> None:
+        merged = apply_snapshots(latest_videos, batch_winners, how="inner")
+        ranked = rank_videos(merged, as_of, seed).select("video_id", *RANK_COLUMNS)
+        _store_by_batch(ranked, ranks_path, batch_id)
+
+    return rerank
+
+
+def current_ranks(latest_videos: DataFrame, ranks_path: str | None, as_of, seed: int = 0) -> DataFrame:
+    """Every video's current rank: its newest re-rank from the stream, else its rank before any snapshot."""
+    base = rank_videos(latest_videos, as_of, seed).select("video_id", *RANK_COLUMNS)
+    if ranks_path is None:
+        return base
+    spark = latest_videos.sparkSession
+    if not path_exists(spark, ranks_path):
+        return base
+    newest = latest_versions(spark.read.parquet(ranks_path), "video_id", "batch_id").drop("batch_id")
+    untouched = base.join(newest.select("video_id"), "video_id", "left_anti")
+    return newest.select("video_id", *RANK_COLUMNS).unionByName(untouched)
