@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from videorank.functions.ranking import RANK_STATUSES
+from videorank.functions.ranking import RANK_STATUSES, age_days
 from videorank.schema import SHARD_COUNT
 
 
@@ -120,8 +120,6 @@ def channel_freshness_report(latest: DataFrame, as_of=None) -> DataFrame:
     Bands follow the age band of the publication date; videos without one are counted apart.
     Conditional counts keep it one aggregate with a partial step, even for the hottest channel.
     """
-    from videorank.functions.ranking import age_days
-
     age = age_days(F.col("ts_video_published"), as_of)
     aged = latest.select("channel_id", age.alias("_age"))
     counts = [F.count(F.lit(1)).alias("videos")]

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from videorank.operators.dedupe import dedupe_videos
+from videorank.operators.quality import unrankable_rows
 from videorank.operators.ranking import rank_videos
 from videorank.operators.records import render_records
-from videorank.operators.routing import route_records
-from videorank.schema import SHARD_COUNT
+from videorank.operators.reports import all_shards, fill_missing
+from videorank.operators.routing import ranked_shard, route_records
+from videorank.schema import SHARD_COUNT, VIDEO_COLUMNS
 from videorank.sources.shards import (
     is_complete,
     manifest,
@@ -37,8 +39,6 @@ def videos_to_records(videos: DataFrame, as_of: date | str | None = None, seed:
     The shard is the one the indexer's writer reads back from the record (:func:`route_records`),
     computed from the leading fields and the rank rather than by scanning the whole record.
     """
-    from videorank.operators.routing import ranked_shard
-
     rendered = render_records(rank_videos(videos, as_of, seed), safe_lines)
     if safe_lines:
         return route_records(rendered)
@@ -46,8 +46,6 @@ def videos_to_records(videos: DataFrame, as_of: date | str | None = None, seed:
 
 
 def _per_shard(counts: DataFrame, spark: SparkSession) -> DataFrame:
-    from videorank.operators.reports import all_shards, fill_missing
-
     return fill_missing(counts.select("shard", "records"), all_shards(spark), "shard", ["records"])
 
 
@@ -134,9 +132,6 @@ def quarantine_unrankable(scored: DataFrame, path: str) -> DataFrame:
     Returns the quarantined rows read back from ``path``. The export is not filtered: it still
     ranks and writes every row.
     """
-    from videorank.operators.quality import unrankable_rows
-    from videorank.schema import VIDEO_COLUMNS
-
     unrankable_rows(scored).select(*VIDEO_COLUMNS, "rank_status").write.mode("overwrite").parquet(path)
     return scored.sparkSession.read.parquet(path)
 

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from videorank import functions as vf
 from videorank.operators import catalog, counters, dedupe, profile, quality, ranking, records, reports, routing, stats
+from videorank.operators.crawl import site_rollup
+from videorank.operators.reports import all_shards, fill_missing
 from videorank.plans import export
 from videorank.schema import CATALOG_DATE, STAT_COUNTERS, VIDEO_COLUMNS
 from videorank.session import new_work_dir
-from videorank.sources.shards import read_shards
-from videorank.sources.videos import load_table, query_videos, scan_videos
+from videorank.sources.shards import manifest, read_shards, shard_totals, write_shards
+from videorank.sources.videos import load_table, query_videos, scan_video_stream, scan_videos
+from videorank.streaming.export_stream import start_export_stream
+from videorank.streaming.stats_stream import current_ranks, merged_from_winners, rerank_changed, start_winner_stream
 
 ROW_ID = ["video_id", "ts_data_update"]
 
@@ -245,8 +249,6 @@ def rerank_after_stats_job(spark: SparkSession, data_dir: str, as_of: date = CAT
 
 
 def _stream_winners(spark: SparkSession, data_dir: str, work: str, on_batch=None) -> str:
-    from videorank.streaming.stats_stream import start_winner_stream
-
     schema = load_table(spark, data_dir, "stat_updates").schema
     feed = (
         spark.readStream.schema(schema)
@@ -262,8 +264,6 @@ def _stream_winners(spark: SparkSession, data_dir: str, work: str, on_batch=None
 
 def merge_stat_updates_stream_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stats feed as a stream, then store the merged table."""
-    from videorank.streaming.stats_stream import merged_from_winners
-
     work = out or new_work_dir(spark, "stats-stream")
     winners_path = _stream_winners(spark, data_dir, work)
     merged = merged_from_winners(dedupe.dedupe_videos(videos(spark, data_dir)), winners_path)
@@ -275,8 +275,6 @@ def stream_rerank_videos_job(spark: SparkSession, data_dir: str, as_of: date = C
                              out: str | None = None) -> DataFrame:
     """Keep ranks current as the stats feed streams in: every micro-batch re-ranks the videos whose
     counters it changed. Returns the current ranks once all of the feed has arrived."""
-    from videorank.streaming.stats_stream import current_ranks, rerank_changed
-
     work = out or new_work_dir(spark, "rerank-stream")
     latest = latest_videos(spark, data_dir, ["ts_stats_update", *STAT_COUNTERS])
     _stream_winners(spark, data_dir, work, on_batch=rerank_changed(latest, f"{work}/ranks", as_of, seed))
@@ -372,8 +370,6 @@ def stats_feed_lag_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl facts per site, with the host spellings of one site rolled together."""
-    from videorank.operators.crawl import site_rollup
-
     t = _tables(spark, data_dir, ["web_domains", "web_visits", "web_links"])
     return site_rollup(t["web_domains"], t["web_visits"], t["web_links"])
 
@@ -389,8 +385,6 @@ def export_videos_job(spark: SparkSession, data_dir: str, out: str | None = None
 def write_shards_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE,
                      seed: int = 0) -> DataFrame:
     """Write every routed record to its shard file; returns records and bytes per shard."""
-    from videorank.sources.shards import write_shards
-
     routed = export.videos_to_records(videos(spark, data_dir), as_of, seed).select("shard", "record")
     return write_shards(routed, out or new_work_dir(spark, "shards"), "flat", "overwrite",
                         export.export_params(as_of, seed, "flat"))
@@ -417,8 +411,6 @@ def read_shards_job(spark: SparkSession, data_dir: str, out: str | None = None,
 def export_videos_append_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE,
                              seed: int = 0) -> DataFrame:
     """Append a run to shards that already hold output (a first run is made when ``out`` is new)."""
-    from videorank.sources.shards import manifest
-
     path = out or new_work_dir(spark, "append")
     table = videos(spark, data_dir)
     if manifest(spark, path) is None:
@@ -441,8 +433,6 @@ def export_changed_since_job(spark: SparkSession, data_dir: str, out: str | None
                              since: datetime = DEFAULT_SINCE, as_of: date = CATALOG_DATE, seed: int = 0) -> DataFrame:
     """Append the videos changed after ``since`` to existing shards (a first full export is made
     when ``out`` is new); returns the records added per shard."""
-    from videorank.sources.shards import manifest
-
     path = out or new_work_dir(spark, "incremental")
     table = videos(spark, data_dir)
     if manifest(spark, path) is None:
@@ -453,16 +443,10 @@ def export_changed_since_job(spark: SparkSession, data_dir: str, out: str | None
 def export_videos_stream_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE,
                              seed: int = 0) -> DataFrame:
     """Export the video table read as a stream of appended files; returns records per shard."""
-    from videorank.sources.shards import shard_totals
-    from videorank.sources.videos import scan_video_stream
-    from videorank.streaming.export_stream import start_export_stream
-
     work = out or new_work_dir(spark, "export-stream")
     stream = scan_video_stream(spark, data_dir, "videos.parquet", maxFilesPerTrigger=1)
     query = start_export_stream(stream, f"{work}/shards", f"{work}/checkpoint", as_of, seed)
     query.awaitTermination()
-    from videorank.operators.reports import all_shards, fill_missing
-
     totals = shard_totals(spark, f"{work}/shards")
     return fill_missing(totals, all_shards(spark), "shard", ["records"])
 
