@@ -105,3 +105,24 @@ def test_stream_rerank_follows_each_batch(spark, workdir):
     streamed = current_ranks(latest, f"{work}/ranks", CATALOG_DATE)
     batch = rank_videos(merge_stat_updates(latest, updates), CATALOG_DATE).select("video_id", *RANK_COLUMNS)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_stream_keeps_merged_table_current(spark, workdir):
+    from videorank.streaming import current_merged, merge_changed
+
+    updates = updates_frame(spark)
+    videos = video_rows(spark, [dict(video_id="a", stats_likes=100), dict(video_id="b"),
+                                dict(video_id="c", ts_stats_update=T0), dict(video_id="q")])
+    latest = dedupe_videos(videos)
+    feed = workdir("feed")
+    arrivals = sorted({r[0] for r in updates.select("ts_ingested").collect()})
+    for k, t in enumerate(arrivals):
+        updates.where(F.col("ts_ingested") == F.lit(t)).coalesce(1).write.parquet(f"{feed}/batch{k:02d}")
+    work = workdir("merged")
+    src = spark.readStream.schema(updates.schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/batch*")
+    start_winner_stream(src, f"{work}/winners", f"{work}/ck",
+                        on_batch=merge_changed(latest, f"{work}/merged")).awaitTermination()
+    cols = ["video_id", "ts_stats_update", *STAT_COUNTERS, "updated"]
+    streamed = current_merged(latest, f"{work}/merged").select(cols)
+    batch = merge_stat_updates(latest, updates).select(cols)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))

@@ -24,7 +24,7 @@ from videorank.session import new_work_dir
 from videorank.sources.shards import manifest, read_shards, shard_totals, write_shards
 from videorank.sources.videos import load_table, query_videos, scan_video_stream, scan_videos
 from videorank.streaming.export_stream import start_export_stream
-from videorank.streaming.stats_stream import current_ranks, merged_from_winners, rerank_changed, start_winner_stream
+from videorank.streaming.stats_stream import current_merged, current_ranks, merge_changed, rerank_changed, start_winner_stream
 
 ROW_ID = ["video_id", "ts_data_update"]
 
@@ -263,11 +263,12 @@ def _stream_winners(spark: SparkSession, data_dir: str, work: str, on_batch=None
 
 
 def merge_stat_updates_stream_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Apply the stats feed as a stream, then store the merged table."""
+    """Apply the stats feed as a stream: every micro-batch stores the merged rows of the videos it
+    changed, and the merged table (kept per video, keyed by ``video_id``) is stored at the end."""
     work = out or new_work_dir(spark, "stats-stream")
-    winners_path = _stream_winners(spark, data_dir, work)
-    merged = merged_from_winners(dedupe.dedupe_videos(videos(spark, data_dir)), winners_path)
-    stored = write_merged_table(merged, f"{work}/merged-videos")
+    latest = dedupe.dedupe_videos(videos(spark, data_dir))
+    _stream_winners(spark, data_dir, work, on_batch=merge_changed(latest, f"{work}/merged-changes"))
+    stored = write_merged_table(current_merged(latest, f"{work}/merged-changes"), f"{work}/merged-videos")
     return stored.select(*stats.MERGED_STAT_COLUMNS)
 
 

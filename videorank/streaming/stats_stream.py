@@ -76,29 +76,54 @@ def merged_from_winners(latest_videos: DataFrame, winners_path: str) -> DataFram
     return apply_snapshots(latest_videos, read_winners(latest_videos.sparkSession, winners_path))
 
 
-def rerank_changed(latest_videos: DataFrame, ranks_path: str, as_of, seed: int = 0) -> Callable[[DataFrame, int], None]:
-    """A per-batch step that re-ranks the videos whose winning snapshot just changed.
+def follow_changes(latest_videos: DataFrame, store_path: str,
+                   finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A per-batch step that refreshes the videos whose winning snapshot just changed.
 
     The batch's winners are applied to those videos' latest rows (an inner join, so only they are
-    ranked) and their new ranks are stored under the batch id in ``ranks_path``.
+    touched), ``finish`` turns the merged rows into what is kept (the rows themselves, their
+    ranks, ...), and the result is stored under the batch id in ``store_path``.
     """
 
-    def rerank(batch_winners: DataFrame, batch_id: int) -> None:
+    def step(batch_winners: DataFrame, batch_id: int) -> None:
         merged = apply_snapshots(latest_videos, batch_winners, how="inner")
-        ranked = rank_videos(merged, as_of, seed).select("video_id", *RANK_COLUMNS)
-        _store_by_batch(ranked, ranks_path, batch_id)
+        _store_by_batch(finish(merged), store_path, batch_id)
 
-    return rerank
+    return step
 
 
-def current_ranks(latest_videos: DataFrame, ranks_path: str | None, as_of, seed: int = 0) -> DataFrame:
-    """Every video's current rank: its newest re-rank from the stream, else its rank before any snapshot."""
-    base = rank_videos(latest_videos, as_of, seed).select("video_id", *RANK_COLUMNS)
-    if ranks_path is None:
+def current_rows(latest_videos: DataFrame, store_path: str | None,
+                 finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every video's current row: the newest one the stream stored for it, else ``finish`` of its
+    latest row with no snapshot applied."""
+    base = finish(latest_videos.withColumn("updated", F.lit(False)))
+    if store_path is None or not path_exists(latest_videos.sparkSession, store_path):
         return base
-    spark = latest_videos.sparkSession
-    if not path_exists(spark, ranks_path):
-        return base
-    newest = latest_versions(spark.read.parquet(ranks_path), "video_id", "batch_id").drop("batch_id")
+    stored = latest_videos.sparkSession.read.parquet(store_path)
+    newest = latest_versions(stored, "video_id", "batch_id").drop("batch_id")
     untouched = base.join(newest.select("video_id"), "video_id", "left_anti")
-    return newest.select("video_id", *RANK_COLUMNS).unionByName(untouched)
+    return newest.select(*base.columns).unionByName(untouched)
+
+
+def _ranks(as_of, seed: int) -> Callable[[DataFrame], DataFrame]:
+    return lambda merged: rank_videos(merged, as_of, seed).select("video_id", *RANK_COLUMNS)
+
+
+def rerank_changed(latest_videos: DataFrame, ranks_path: str, as_of, seed: int = 0) -> Callable[[DataFrame, int], None]:
+    """A per-batch step that re-ranks the videos whose counters the batch changed."""
+    return follow_changes(latest_videos, ranks_path, _ranks(as_of, seed))
+
+
+def current_ranks(latest_videos: DataFrame, ranks_path: str | None, as_of, seed: int = 0) -> DataFrame:
+    """Every video's current rank: its newest re-rank from the stream, else its rank before any snapshot."""
+    return current_rows(latest_videos, ranks_path, _ranks(as_of, seed))
+
+
+def merge_changed(latest_videos: DataFrame, merged_path: str) -> Callable[[DataFrame, int], None]:
+    """A per-batch step that stores the merged rows of the videos the batch changed."""
+    return follow_changes(latest_videos, merged_path, lambda merged: merged)
+
+
+def current_merged(latest_videos: DataFrame, merged_path: str | None) -> DataFrame:
+    """The merged video table as the stream has kept it: every video with ``updated``."""
+    return current_rows(latest_videos, merged_path, lambda merged: merged)
