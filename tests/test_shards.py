@@ -189,3 +189,11 @@ def test_flat_layout_concatenates_a_shard_written_in_parts(spark, workdir):
     spark.createDataFrame([("{}", 0, 0, 0)], "params string, shard int, records bigint, bytes bigint").write.parquet(
         f"{path}/_manifest/run_id=test")
     assert {(r["shard"], r["record"]) for r in read_shards(spark, path, "flat").collect()} == want
+
+
+def test_append_refuses_a_flat_export(spark, workdir):
+    df = sample(spark, 20)
+    path = workdir("flat-then-append")
+    export.export_videos(df, path, CATALOG_DATE, 0)
+    with pytest.raises(ValueError):
+        export.append_export(df, path, CATALOG_DATE, 0)

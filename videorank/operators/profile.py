@@ -35,9 +35,9 @@ def count_null(tables: dict[str, DataFrame], cols: list[str] | None = None) -> D
         columns = [c for c in df.columns if cols is None or c in cols]
         aggs = [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]
         wide = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-        pairs = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(columns))
-        long = wide.selectExpr(
-            f"'{name}' AS table_name", f"stack({len(columns)}, {pairs}) AS (column_name, nulls)", "rows"
+        pairs = [part for i, c in enumerate(columns) for part in (F.lit(c), F.col(f"_n{i}"))]
+        long = wide.select(
+            F.lit(name).alias("table_name"), F.stack(F.lit(len(columns)), *pairs).alias("column_name", "nulls"), "rows"
         )
         frames.append(long.select("table_name", "column_name", F.col("nulls").cast("bigint"), "rows"))
     return _union(frames)

@@ -78,7 +78,12 @@ def append_export(videos: DataFrame, path: str, as_of=None, seed: int = 0) -> Da
     Returns ``(shard, records_before, records_added, records_after)``.
     """
     spark = videos.sparkSession
-    before = _per_shard(shard_totals(spark, path).select("shard", "records"), spark) if manifest(spark, path) else None
+    held = manifest(spark, path)
+    if held is not None:
+        layouts = {json.loads(r["params"] or "{}").get("layout") for r in held.select("params").distinct().collect()}
+        if layouts - {"partitioned", None}:
+            raise ValueError(f"{path} holds a flat export; appends need the partitioned layout")
+    before = _per_shard(shard_totals(spark, path).select("shard", "records"), spark) if held is not None else None
     records = videos_to_records(videos, as_of, seed).select("shard", "record")
     added = write_shards(records, path, "partitioned", "append", export_params(as_of, seed, "partitioned"))
     added = _per_shard(added, spark).withColumnRenamed("records", "records_added")
