@@ -186,7 +186,7 @@ def test_flat_layout_concatenates_a_shard_written_in_parts(spark, workdir):
     sizes = _finish_flat(spark, path, SHARD_COUNT, concat=local_concat)
     assert sorted(n for n in os.listdir(root) if n.endswith(".dat")) == sorted(f"video_{n}.dat" for n in range(SHARD_COUNT))
     assert all(os.path.getsize(os.path.join(root, f"video_{n}.dat")) == sizes[n] for n in range(SHARD_COUNT))
-    spark.createDataFrame([("{}", 0, 0, 0)], "params string, shard int, records bigint, bytes bigint").write.parquet(
+    spark.createDataFrame([("{}", 0, 0, 0)], "params string, shard int, records bigint, bytes bigint").write.json(
         f"{path}/_manifest/run_id=test")
     assert {(r["shard"], r["record"]) for r in read_shards(spark, path, "flat").collect()} == want
 

@@ -12,8 +12,9 @@ Two layouts:
 
 Every record is written followed by a blank line (record, LF, LF) in UTF-8. Per-shard record
 counts are observed while the files are written, in the same single pass, and the bytes are the
-written file sizes; both go into a small Parquet manifest under ``_manifest``. The manifest is
-written last, so an output without one for a run is a run that did not finish.
+written file sizes; both go into a small JSON manifest under ``_manifest``, one file per run,
+moved into place in one step. It is written last, so an output without one for a run is a run that
+did not finish.
 """
 
 from __future__ import annotations
@@ -232,6 +233,24 @@ def _partitioned_sizes(spark: SparkSession, path: str, shard_count: int) -> dict
     return sizes
 
 
+def _write_small_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small metadata file under a hidden name, then rename it into place in one step."""
+    fs, jvm, root = _hadoop(spark, folder)
+    fs.mkdirs(root)
+    hidden = _path(jvm, root, f".{name}.{uuid.uuid4().hex}")
+    out = fs.create(hidden, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    target = _path(jvm, root, name)
+    if fs.exists(target):
+        # Left by an earlier attempt of the same run id (a replayed micro-batch); this run replaces it.
+        fs.delete(target, False)
+    if not fs.rename(hidden, target):
+        raise RuntimeError(f"could not move {hidden} to {target}")
+
+
 def publish_shards(
     spark: SparkSession,
     observations: list[Observation],
@@ -259,13 +278,11 @@ def publish_shards(
             for row in held:
                 sizes[row["shard"]] -= int(row["b"] or 0)
     text = json.dumps(params or {}, sort_keys=True, default=str)
-    rows = [(text, n, counts.get(n, 0), sizes.get(n, 0)) for n in range(shard_count)]
-    (
-        spark.createDataFrame(rows, RUN_SCHEMA)
-        .coalesce(1)
-        .write.mode("overwrite")
-        .parquet(f"{path.rstrip('/')}/{MANIFEST_DIR}/run_id={run_id}")
+    lines = "".join(
+        json.dumps({"params": text, "shard": n, "records": counts.get(n, 0), "bytes": sizes.get(n, 0)}) + "\n"
+        for n in range(shard_count)
     )
+    _write_small_file(spark, f"{path.rstrip('/')}/{MANIFEST_DIR}/run_id={run_id}", "manifest.json", lines)
     return run_id
 
 
@@ -293,7 +310,7 @@ def manifest(spark: SparkSession, path: str) -> DataFrame | None:
     """The manifest of the shards at ``path``, or ``None`` when no run has finished there."""
     if not path_exists(spark, f"{path.rstrip('/')}/{MANIFEST_DIR}"):
         return None
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path.rstrip('/')}/{MANIFEST_DIR}")
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{path.rstrip('/')}/{MANIFEST_DIR}")
 
 
 def is_complete(spark: SparkSession, path: str, params: dict | None = None) -> bool:
