@@ -151,9 +151,6 @@ def stage_shards(
         .partitionBy("shard", *extra_partitions)
         .option("lineSep", RECORD_SEPARATOR)
         .option("maxRecordsPerFile", 0)
-        # Task output is moved into place at task commit; completeness is marked by the
-        # manifest, not by the committer, so the cheaper commit algorithm is safe here.
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     )
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if extra_partitions else "static")
