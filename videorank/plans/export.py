@@ -28,8 +28,13 @@ from videorank.sources.shards import (
 
 
 def export_params(as_of, seed: int, layout: str, **extra) -> dict:
-    """What identifies an export run, stored with its manifest to recognise a finished rerun."""
-    return {"as_of": str(as_of) if as_of is not None else None, "seed": seed, "layout": layout, **extra}
+    """What identifies an export run, stored with its manifest to recognise a finished rerun.
+
+    An export ranked as of today records today's date, so a rerun on another day is not taken
+    for a finished one.
+    """
+    day = str(as_of) if as_of is not None else date.today().isoformat()
+    return {"as_of": day, "seed": seed, "layout": layout, **extra}
 
 
 def videos_to_records(videos: DataFrame, as_of: date | str | None = None, seed: int = 0,
