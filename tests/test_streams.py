@@ -126,3 +126,77 @@ def test_stream_keeps_merged_table_current(spark, workdir):
     streamed = current_merged(latest, f"{work}/merged").select(cols)
     batch = merge_stat_updates(latest, updates).select(cols)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_export_stream_restart_after_a_failed_batch(spark, workdir, monkeypatch):
+    import pytest as _pytest
+
+    import videorank.streaming.export_stream as export_stream
+
+    rows = [dict(video_id=f"r{i}", video_title=f"t{i}", ts_video_published=published(i * 5), stats_views=i * 700,
+                 stats_likes=i, stats_dislikes=0) for i in range(40)]
+    df = video_rows(spark, rows)
+    feed = workdir("feed")
+    for k in range(3):
+        df.where(F.pmod(F.hash("video_id"), F.lit(3)) == k).coalesce(1).write.parquet(f"{feed}/part{k}")
+    out = workdir("restart")
+    real_publish = export_stream.publish_shards
+    calls = {"n": 0}
+
+    def publish_failing_once(*args, **kwargs):
+        # The second batch stops after its files are written, before it is recorded.
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped for the test")
+        return real_publish(*args, **kwargs)
+
+    monkeypatch.setattr(export_stream, "publish_shards", publish_failing_once)
+
+    def run():
+        src = spark.readStream.schema(VIDEO_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{feed}/part*")
+        start_export_stream(src, f"{out}/shards", f"{out}/ck", CATALOG_DATE).awaitTermination()
+
+    with _pytest.raises(Exception):
+        run()
+    run()
+    got = sorted(tuple(r) for r in read_shards(spark, f"{out}/shards", "partitioned").collect())
+    want = sorted(tuple(r) for r in export.videos_to_records(df, CATALOG_DATE, 0).select("shard", "record").collect())
+    assert got == want
+    assert shard_totals(spark, f"{out}/shards").agg(F.sum("records")).first()[0] == 40
+
+
+def test_winner_stream_restart_after_a_failed_batch(spark, workdir):
+    import pytest as _pytest
+
+    from videorank.streaming import current_merged, merge_changed
+
+    updates = updates_frame(spark)
+    videos = video_rows(spark, [dict(video_id="a", stats_likes=100), dict(video_id="b"),
+                                dict(video_id="c", ts_stats_update=T0)])
+    latest = dedupe_videos(videos)
+    feed = workdir("feed")
+    arrivals = sorted({r[0] for r in updates.select("ts_ingested").collect()})
+    for k, t in enumerate(arrivals):
+        updates.where(F.col("ts_ingested") == F.lit(t)).coalesce(1).write.parquet(f"{feed}/batch{k:02d}")
+    work = workdir("winners-restart")
+    step = merge_changed(latest, f"{work}/merged")
+    state = {"failed": False}
+
+    def step_failing_once(batch, batch_id):
+        # One batch stops after its winners are stored, before its merged rows are.
+        if batch_id == 1 and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("stopped for the test")
+        step(batch, batch_id)
+
+    def run():
+        src = spark.readStream.schema(updates.schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/batch*")
+        start_winner_stream(src, f"{work}/winners", f"{work}/ck", on_batch=step_failing_once).awaitTermination()
+
+    with _pytest.raises(Exception):
+        run()
+    run()
+    cols = ["video_id", "ts_stats_update", *STAT_COUNTERS, "updated"]
+    streamed = current_merged(latest, f"{work}/merged").select(cols)
+    batch = merge_stat_updates(latest, updates).select(cols)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
