@@ -9,7 +9,6 @@ from videorank.operators import dedupe_videos, merge_stat_updates
 from videorank.plans import export
 from videorank.schema import CATALOG_DATE, STAT_COUNTERS, VIDEO_SCHEMA
 from videorank.sources.shards import read_shards, shard_totals
-from videorank.sources.videos import scan_video_stream
 from videorank.streaming import merged_from_winners, start_export_stream, start_winner_stream
 
 T0 = datetime(2016, 12, 1, tzinfo=timezone.utc)
