@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from videorank.llm.line_dedup import drop_shared_lines
 from videorank.llm.quality import fit_quality, score_quality
 from videorank.llm.simhash import near_duplicates
 from videorank.llm.toxicity import fit_toxicity, score_toxicity
+from videorank.llm.url_templates import judge_urls
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +41,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its group of near duplicates."""
     groups = near_duplicates(table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that many sources share."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return drop_shared_lines(documents).select("doc_id", "text", "removed_lines")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
