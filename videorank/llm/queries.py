@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from videorank.llm.decontamination import find_benchmark_passages
+from videorank.llm.html_text import extract_text
 from videorank.llm.line_dedup import drop_shared_lines
+from videorank.llm.outliers import reject_outliers, text_statistics
+from videorank.llm.packing import pack_documents
 from videorank.llm.quality import fit_quality, score_quality
 from videorank.llm.simhash import near_duplicates
 from videorank.llm.toxicity import fit_toxicity, score_toxicity
@@ -53,3 +59,41 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def text_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether it is kept.
+
+    Very short and very repetitive texts fail at once; others are judged against their language
+    and source.
+    """
+    documents = table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    statistics = text_statistics(documents).drop("text").withColumn("base_failed", failed)
+    judged = reject_outliers(statistics, usable=~F.col("base_failed"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & ~F.col("outlier")).alias("kept"), "distance")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each contaminated document holds."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(documents, table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("passages").alias("passage")).select(
+        "doc_id", F.col("passage.item").cast("long").alias("item_id"), "passage.edits", "passage.end_word")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").alias("n_chars"))
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in the packed sequences."""
+    pieces = pack_documents(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
