@@ -29,3 +29,19 @@ def test_passes_the_output_folder_to_writing_jobs(spark, data_root, workdir):
 def test_rejects_unknown_jobs():
     with pytest.raises(SystemExit):
         main(["no_such_job", "/nowhere"])
+
+
+def test_ranks_as_of_the_given_date(spark, data_root, workdir):
+    out = workdir("cli-date")
+    main(["age_days", str(data_root / "sf0.001"), "--as-of", "2017-12-27", "--save", out])
+    later = {tuple(r) for r in spark.read.parquet(out).select("video_id", "ts_data_update", "age_days").collect()}
+    from videorank.plans.jobs import age_days_job
+
+    ages = {(r["video_id"], r["ts_data_update"], r["age_days"] + 365) for r in age_days_job(spark, str(data_root / "sf0.001")).collect()
+            if r["age_days"] is not None}
+    assert ages and ages <= later
+
+
+def test_rejects_parameters_that_a_job_lacks(data_root):
+    with pytest.raises(SystemExit):
+        main(["count_all", str(data_root / "sf0.001"), "--seed", "3"])

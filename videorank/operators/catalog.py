@@ -24,10 +24,5 @@ def project_catalog(df: DataFrame) -> DataFrame:
 
 
 def preview_videos(df: DataFrame, n: int = 100) -> DataFrame:
-    """Up to ``n`` titled rows in catalog form, the smallest ids first so that a rerun repeats them.
-
-    The order plus limit plans as a distributed top-k, never a full sort.
-    """
-    titled = filter_titled(df)
-    order = [F.col("video_id"), F.col("ts_data_update")] if "ts_data_update" in df.columns else [F.col("video_id")]
-    return titled.orderBy(*order).limit(n).select(*CATALOG_COLUMNS)
+    """Any ``n`` titled rows in catalog form, read from as few files as hold them."""
+    return filter_titled(df).select(*CATALOG_COLUMNS).limit(n)

@@ -46,16 +46,22 @@ def count_null(tables: dict[str, DataFrame], cols: list[str] | None = None) -> D
 def key_and_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct keys (first column), keys held by several rows and distinct rows per table.
 
-    One scan and one full-row shuffle per table: rows are first grouped whole (equal rows,
-    nulls equal, collapse map-side), then those groups are counted per key.
+    Rows are first counted by key and row hash, which shuffles two numbers a row. Only rows whose
+    hash repeats are then compared whole (nulls equal), so the counts are exact.
     """
     frames = []
     for name, df in tables.items():
         key = df.columns[0]
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        per_key = whole.groupBy(key).agg(
-            F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
-        )
+        row_hash = F.xxhash64(*df.columns)
+        hashed = df.select(F.col(key), row_hash.alias("_hash")).groupBy(key, "_hash").agg(F.count(F.lit(1)).alias("_copies"))
+        per_key = hashed.groupBy(key).agg(F.sum("_copies").alias("_rows"), F.count_if(F.col("_copies") == 1).alias("_distinct_rows"))
+        repeated = hashed.where(F.col("_copies") > 1).select("_hash").distinct()
+        whole = df.withColumn("_hash", row_hash).join(repeated, "_hash", "left_semi").groupBy(*df.columns, "_hash").count()
+        # A repeated hash may belong to several keys; there, rows that stand alone are counted above.
+        shared = whole.join(hashed.where(F.col("_copies") > 1).select(F.col(key).alias("_key"), F.col("_hash").alias("_h")),
+                            F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hash") == F.col("_h")), "left_semi")
+        compared = shared.groupBy(key).agg(F.lit(0).cast("bigint").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
+        per_key = per_key.unionByName(compared).groupBy(key).agg(F.sum("_rows").alias("_rows"), F.sum("_distinct_rows").alias("_distinct_rows"))
         frames.append(
             per_key.agg(
                 F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),

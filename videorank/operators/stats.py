@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,38 @@ def merge_stat_updates(latest_videos: DataFrame, updates: DataFrame) -> DataFram
     return apply_snapshots(latest_videos, winning_snapshots(updates))
 
 
+def unknown_video_snapshots(updates: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per source and day of measurement (UTC): snapshots and videos that ``videos`` doesn't have.
+
+    Repeated deliveries count once. Ids are compared exactly.
+    """
+    unknown = updates.join(videos.select("video_id"), "video_id", "left_anti")
+    day = F.to_date(F.to_utc_timestamp("ts_stats_update", F.current_timezone()))
+    return unknown.groupBy("source", day.alias("day")).agg(
+        F.count_distinct("update_id").alias("snapshots"), F.count_distinct("video_id").alias("unknown_videos"))
+
+
+def view_growth(updates: DataFrame, titles: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Each video's views at ``as_of`` (00:00 UTC) and what it gained in the last two spans of ``days``.
+
+    The views at a time are those of the latest usable measurement before it. One aggregation finds
+    all three, so that no video's snapshots are gathered in one task.
+    """
+    at = F.unix_micros("ts_stats_update")
+    usable = updates.where(F.col("stats_views") >= 0)
+    views = {name: F.max(F.when(at < _utc_micros(as_of, -days * spans), F.struct("ts_stats_update", "update_id", "stats_views")))["stats_views"]
+             for spans, name in enumerate(("a", "b", "c"))}
+    found = usable.groupBy("video_id").agg(*[v.alias(name) for name, v in views.items()]).where("a is not null")
+    return found.join(titles.select("video_id", "video_title"), "video_id", "left").select(
+        "video_id", "video_title", F.col("a").alias("views"), (F.col("a") - F.col("b")).alias("gained"),
+        (F.col("b") - F.col("c")).alias("gained_before"))
+
+
+def _utc_micros(day: date | str, days: int) -> int:
+    """Microseconds from 1970 to 00:00 UTC some ``days`` after ``day``."""
+    return ((date.fromisoformat(str(day)) - date(1970, 1, 1)).days + days) * 86_400_000_000
+
+
 # A snapshot counts as late when it arrives more than a day after it was measured.
 LATE_AFTER_SECONDS = 86_400
 

@@ -9,6 +9,7 @@ a new folder under the session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,9 @@ from videorank.plans import export
 from videorank.schema import CATALOG_DATE, STAT_COUNTERS, VIDEO_COLUMNS
 from videorank.session import new_work_dir
 from videorank.sources.shards import manifest, read_shards, shard_totals, write_shards
-from videorank.sources.videos import load_table, query_videos, scan_video_stream, scan_videos
+from videorank.sources.videos import load_table, query_videos, scan_video_stream, scan_videos, table_files
 from videorank.streaming.export_stream import start_export_stream
-from videorank.streaming.stats_stream import current_merged, current_ranks, merge_changed, rerank_changed, start_winner_stream
+from videorank.streaming.stats_stream import current_ranks, merge_changed, merged_from_winners, rerank_changed, start_winner_stream
 
 ROW_ID = ["video_id", "ts_data_update"]
 
@@ -36,7 +37,14 @@ DEFAULT_SINCE = datetime(2016, 12, 20, tzinfo=timezone.utc)
 
 
 def videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The video table, conformed to its 33-column schema."""
+    """The video table, conformed to its 33-column schema.
+
+    With ``spark.videorank.source`` set to a format's name, the table is read through that connector
+    instead, with the options in ``spark.videorank.source.options`` (a JSON object).
+    """
+    source = spark.conf.get("spark.videorank.source", "")
+    if source:
+        return scan_videos(spark, source, **json.loads(spark.conf.get("spark.videorank.source.options", "{}")))
     return scan_videos(spark, "parquet", path=f"{data_dir.rstrip('/')}/videos.parquet")
 
 
@@ -248,40 +256,60 @@ def rerank_after_stats_job(spark: SparkSession, data_dir: str, as_of: date = CAT
     return ranked.select("video_id", *ranking.RANK_COLUMNS)
 
 
-def _stream_winners(spark: SparkSession, data_dir: str, work: str, on_batch=None) -> str:
-    schema = load_table(spark, data_dir, "stat_updates").schema
-    feed = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "stat_updates.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+def _stream_winners(spark: SparkSession, data_dir: str, work: str, on_batch=None, files_per_batch: int | None = None) -> str:
+    reader = spark.readStream.schema(load_table(spark, data_dir, "stat_updates").schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    feed = reader.parquet(table_files(data_dir, "stat_updates"))
     winners_path = f"{work}/winners"
     query = start_winner_stream(feed, winners_path, f"{work}/checkpoint", on_batch=on_batch)
     query.awaitTermination()
     return winners_path
 
 
-def merge_stat_updates_stream_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Apply the stats feed as a stream: every micro-batch stores the merged rows of the videos it
-    changed, and the merged table (kept per video, keyed by ``video_id``) is stored at the end."""
+def _store_latest(latest: DataFrame, path: str) -> DataFrame:
+    """Keep the catalog's latest versions for a stream, so that no micro-batch reduces it again."""
+    latest.write.mode("overwrite").parquet(path)
+    return latest.sparkSession.read.parquet(path)
+
+
+def merge_stat_updates_stream_job(spark: SparkSession, data_dir: str, out: str | None = None,
+                                  files_per_batch: int | None = None) -> DataFrame:
+    """Apply the stats feed as a stream.
+
+    Every micro-batch stores the merged counters of the videos it changed;
+    ``current_merged(latest-videos, merged-changes)`` reads them while the stream runs. The whole
+    merged table is stored once all of the feed has arrived.
+    """
     work = out or new_work_dir(spark, "stats-stream")
-    latest = dedupe.dedupe_videos(videos(spark, data_dir))
-    _stream_winners(spark, data_dir, work, on_batch=merge_changed(latest, f"{work}/merged-changes"))
-    stored = write_merged_table(current_merged(latest, f"{work}/merged-changes"), f"{work}/merged-videos")
-    return stored.select(*stats.MERGED_STAT_COLUMNS)
+    columns = ["video_id", "ts_data_update", "ts_stats_update", *STAT_COUNTERS]
+    latest = _store_latest(dedupe.dedupe_videos(videos(spark, data_dir).select(*columns)), f"{work}/latest-videos")
+    winners = _stream_winners(spark, data_dir, work, merge_changed(latest, f"{work}/merged-changes"), files_per_batch)
+    merged = merged_from_winners(dedupe.dedupe_videos(videos(spark, data_dir)), winners)
+    return write_merged_table(merged, f"{work}/merged-videos").select(*stats.MERGED_STAT_COLUMNS)
 
 
 def stream_rerank_videos_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE, seed: int = 0,
-                             out: str | None = None) -> DataFrame:
+                             out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep ranks current as the stats feed streams in: every micro-batch re-ranks the videos whose
     counters it changed. Returns the current ranks once all of the feed has arrived."""
     work = out or new_work_dir(spark, "rerank-stream")
-    latest = latest_videos(spark, data_dir, ["ts_stats_update", *STAT_COUNTERS])
-    _stream_winners(spark, data_dir, work, on_batch=rerank_changed(latest, f"{work}/ranks", as_of, seed))
+    latest = _store_latest(latest_videos(spark, data_dir, ["ts_stats_update", *STAT_COUNTERS]), f"{work}/latest-videos")
+    _stream_winners(spark, data_dir, work, rerank_changed(latest, f"{work}/ranks", as_of, seed), files_per_batch)
     return current_ranks(latest, f"{work}/ranks", as_of, seed)
 
 
+def unknown_video_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots of videos that the catalog lacks, per source and day, to chase crawl gaps."""
+    return stats.unknown_video_snapshots(load_table(spark, data_dir, "stat_updates"), videos(spark, data_dir))
+
+
+def video_view_growth_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE, days: int = 7) -> DataFrame:
+    """Views that each video gained in the last ``days`` and in as many before, to find videos on the rise."""
+    titles = dedupe.dedupe_videos(videos(spark, data_dir).select("video_id", "ts_data_update", "video_title"))
+    return stats.view_growth(load_table(spark, data_dir, "stat_updates"), titles, as_of, days)
+
+
 # ---- table profiles ----------------------------------------------------------------------
 
 def count_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,15 +465,16 @@ def export_changed_since_job(spark: SparkSession, data_dir: str, out: str | None
     path = out or new_work_dir(spark, "incremental")
     table = videos(spark, data_dir)
     if manifest(spark, path) is None:
-        export.export_videos(dedupe.dedupe_videos(table), path, as_of, seed, layout="partitioned")
+        export.export_latest_videos(table, path, as_of, seed, layout="partitioned")
     return export.export_changed_since(table, path, since, as_of, seed)
 
 
 def export_videos_stream_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE,
-                             seed: int = 0) -> DataFrame:
+                             seed: int = 0, files_per_batch: int | None = None) -> DataFrame:
     """Export the video table read as a stream of appended files; returns records per shard."""
     work = out or new_work_dir(spark, "export-stream")
-    stream = scan_video_stream(spark, data_dir, "videos.parquet", maxFilesPerTrigger=1)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    stream = scan_video_stream(spark, table_files(data_dir, "videos"), **options)
     query = start_export_stream(stream, f"{work}/shards", f"{work}/checkpoint", as_of, seed)
     query.awaitTermination()
     totals = shard_totals(spark, f"{work}/shards")

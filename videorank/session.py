@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,18 +34,14 @@ def build_session(app_name: str = "videorank", master: str | None = None, shuffl
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and stream progress: the session's checkpoint folder.
 
-    It is read from ``spark.checkpoint.dir`` (or the folder already set on the context). Only a
-    local session without one gets a fresh temporary folder; a cluster must name a shared one.
+    It is read from ``spark.checkpoint.dir`` (or the folder already set on the context), which must
+    name a folder that every executor can reach.
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="videorank-")
-    sc.setCheckpointDir(folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

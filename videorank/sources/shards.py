@@ -7,8 +7,9 @@ Two layouts:
   metadata operation (HDFS), shards are written in parallel, a hot shard split over several
   tasks, and each shard's parts are then concatenated into its file. Elsewhere each shard is
   written by one task and its file renamed into place (at most 201 metadata operations).
-* ``partitioned`` – ``shard=<n>/part-*`` folders, every one of the 201 present. Hot shards are
-  split over several tasks by adaptive rebalancing, and runs can be appended.
+* ``partitioned`` – ``shard=<n>/run_id=<id>/part-*`` folders, every one of the 201 shards present.
+  Hot shards are split over several tasks by adaptive rebalancing, and runs can be appended. Each
+  run has its own folders, so files of a run that stopped are never read or counted.
 
 Every record is written followed by a blank line (record, LF, LF) in UTF-8. Per-shard record
 counts are observed while the files are written, in the same single pass, and the bytes are the
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +92,8 @@ def _hadoop_concat(spark: SparkSession):
 # which keeps each node's generated code small.
 METRICS_PER_NODE = 67
 
+PARALLEL_CALLS = 16  # file system calls under way at once while a run is finished
+
 
 def _observe_counts(data: DataFrame, shard_count: int) -> tuple[DataFrame, list[Observation]]:
     """Attach exact per-shard record counts to ``data``, collected as it is written."""
@@ -113,7 +117,7 @@ def stage_shards(
     layout: str = "flat",
     mode: str = "overwrite",
     shard_count: int = SHARD_COUNT,
-    extra_partitions: tuple[str, ...] = (),
+    run_id: str | None = None,
     split_hot_shards: bool | None = None,
 ) -> list[Observation]:
     """Write the records of ``records`` (columns ``shard``, ``record``) as Spark part files.
@@ -122,6 +126,9 @@ def stage_shards(
     :func:`publish_shards` has run. Returns the observations holding per-shard counts. They are
     taken in the writing stage itself, where a retried task's update is counted once.
 
+    In the partitioned layout the files go to the folders of ``run_id``; in ``append`` mode what those
+    held (from an earlier attempt at the same run) is replaced and all other runs stay.
+
     ``split_hot_shards`` lets the flat layout spread a shard over several tasks; by default it does
     so exactly where the file system can concatenate the parts afterwards.
     """
@@ -131,33 +138,34 @@ def stage_shards(
         raise ValueError("mode must be 'overwrite' or 'append'")
     if layout == "flat" and mode != "overwrite":
         raise ValueError("the flat layout holds one file per shard and can only be overwritten")
-    cols = [F.col("shard").cast("int").alias("shard"), F.col("record"), *[F.col(c) for c in extra_partitions]]
-    data = records.select(*cols)
+    data = records.select(F.col("shard").cast("int").alias("shard"), F.col("record"))
     if layout == "flat" and split_hot_shards is None:
         split_hot_shards = can_concatenate(records.sparkSession, path)
     if layout == "flat" and not split_hot_shards:
-        # Hash-partitioning on the shard keeps each shard in one task, so it ends up as a single
-        # part file. Up to one task per shard, but no more tasks than the cluster runs at once.
-        tasks = max(1, min(shard_count, records.sparkSession.sparkContext.defaultParallelism))
-        data = data.repartition(tasks, "shard")
+        # The shard is its task's number: each shard ends up as one part file, and no two share a task.
+        data = data.repartitionById(shard_count, F.col("shard"))
     else:
         # Adaptive rebalancing splits a hot shard over several tasks and packs small ones together.
         data = data.hint("rebalance", "shard")
-    data, observations = _observe_counts(
-        data.sortWithinPartitions("shard", *extra_partitions, "record"), shard_count
-    )
-    writer = (
-        data.write.mode(mode)
-        .partitionBy("shard", *extra_partitions)
+    data, observations = _observe_counts(data.sortWithinPartitions("shard"), shard_count)
+    folders = ["shard"]
+    if layout == "partitioned":
+        data, folders = data.withColumn("run_id", F.lit(run_id or new_run_id())), ["shard", "run_id"]
+    (
+        data.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if mode == "append" else "static")
+        .partitionBy(*folders)
         .option("lineSep", RECORD_SEPARATOR)
         .option("maxRecordsPerFile", 0)
+        .text(path)
     )
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic" if extra_partitions else "static")
-    writer.text(path)
     return observations
 
 
+def new_run_id() -> str:
+    return f"run-{uuid.uuid4().hex}"
+
+
 def _record_counts(observations: list[Observation], shard_count: int) -> dict[int, int]:
     got: dict = {}
     for observation in observations:
@@ -196,38 +204,38 @@ def _finish_flat(spark: SparkSession, path: str, shard_count: int, concat=None)
     for status in found:
         shard = int(status.getPath().getParent().getName().split("=", 1)[1])
         parts.setdefault(shard, []).append(status)
-    sizes = {}
-    for n in range(shard_count):
+    def finish(n: int) -> int:
         target = _path(jvm, root, flat_shard_name(n))
         files = sorted(parts.get(n, []), key=lambda st: st.getPath().getName())
         if len(files) > 1 and concat is None:
             raise RuntimeError(f"shard {n} was written as {len(files)} files; expected one")
         if not files:
             fs.create(target, True).close()
-            sizes[n] = 0
-            continue
+            return 0
         if not fs.rename(files[0].getPath(), target):
             raise RuntimeError(f"could not move {files[0].getPath()} to {target}")
         if len(files) > 1:
             concat(fs, target, [st.getPath() for st in files[1:]])
-        sizes[n] = sum(int(st.getLen()) for st in files)
+        size = sum(int(st.getLen()) for st in files)
         # The folder was made by this run's write and holds no data once its file has moved.
         fs.delete(files[0].getPath().getParent(), True)
-    return sizes
+        return size
+
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:  # on object stores each move copies the data
+        return dict(enumerate(pool.map(finish, range(shard_count))))
 
 
-def _partitioned_sizes(spark: SparkSession, path: str, shard_count: int) -> dict[int, int]:
-    """Create any missing shard folder (so all exist) and return the bytes each one holds."""
+def _partitioned_sizes(spark: SparkSession, path: str, run_id: str, shard_count: int) -> dict[int, int]:
+    """Create any missing shard folder (so all exist) and return the bytes of ``run_id`` in each one."""
     fs, jvm, root = _hadoop(spark, path)
-    sizes = {}
-    for n in range(shard_count):
+
+    def finish(n: int) -> int:
         folder = _path(jvm, root, f"shard={n}")
-        if fs.exists(folder):
-            sizes[n] = _data_bytes(fs, folder)
-        else:
-            fs.mkdirs(folder)
-            sizes[n] = 0
-    return sizes
+        fs.mkdirs(folder)
+        return _data_bytes(fs, _path(jvm, folder, f"run_id={run_id}"))
+
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        return dict(enumerate(pool.map(finish, range(shard_count))))
 
 
 def _write_small_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
@@ -259,21 +267,15 @@ def publish_shards(
 ) -> str:
     """Finish a staged write: put files in place, then record the run in the manifest.
 
-    Record counts come from the observation taken while writing; a run's bytes are what the
-    shard holds now less what earlier recorded runs wrote there (the separator counted).
-    Returns the run id under which the counts were recorded.
+    Record counts come from the observation taken while writing, bytes from the files of this run
+    alone (the separator counted), so the work doesn't grow with earlier runs. Returns the run id under which the counts were recorded.
     """
     counts = _record_counts(observations, shard_count)
-    run_id = run_id or uuid.uuid4().hex
+    run_id = run_id or new_run_id()
     if layout == "flat":
         sizes = _finish_flat(spark, path, shard_count)
     else:
-        sizes = _partitioned_sizes(spark, path, shard_count)
-        earlier = manifest(spark, path)
-        if earlier is not None:
-            held = earlier.where(F.col("run_id") != run_id).groupBy("shard").agg(F.sum("bytes").alias("b")).collect()
-            for row in held:
-                sizes[row["shard"]] -= int(row["b"] or 0)
+        sizes = _partitioned_sizes(spark, path, run_id, shard_count)
     text = json.dumps(params or {}, sort_keys=True, default=str)
     lines = "".join(
         json.dumps({"params": text, "shard": n, "records": counts.get(n, 0), "bytes": sizes.get(n, 0)}) + "\n"
@@ -298,8 +300,9 @@ def write_shards(
     (partitioned layout) adds this run's records next to what the shards already hold.
     """
     spark = records.sparkSession
-    observations = stage_shards(records, path, layout, mode, shard_count, split_hot_shards=split_hot_shards)
-    run_id = publish_shards(spark, observations, path, layout, params, shard_count=shard_count)
+    run_id = new_run_id()
+    observations = stage_shards(records, path, layout, mode, shard_count, run_id, split_hot_shards)
+    publish_shards(spark, observations, path, layout, params, run_id, shard_count)
     return run_counts(spark, path, run_id)
 
 
@@ -339,17 +342,20 @@ def read_shards(spark: SparkSession, path: str, layout: str = "flat") -> DataFra
     """Read exported shards back as ``(shard, record)``, one row per non-empty blank-line piece.
 
     A record that itself holds a blank line comes back in several pieces; records rendered with
-    safe framing come back one to one. Output without a finished run is refused.
+    safe framing come back one to one. Output without a finished run is refused, and files of runs
+    that didn't finish are passed over.
     """
-    if manifest(spark, path) is None:
+    finished = manifest(spark, path)
+    if finished is None:
         raise FileNotFoundError(f"no finished export at {path}")
     reader = spark.read.option("lineSep", RECORD_SEPARATOR)
     if layout == "flat":
         df = reader.text(f"{path.rstrip('/')}/video_*.dat")
         shard = F.regexp_extract(F.col("_metadata.file_name"), r"^video_(\d+)\.dat$", 1).cast("int")
     elif layout == "partitioned":
-        df = reader.text(path)
-        shard = F.col("shard").cast("int")
+        df = reader.schema("value string, shard int, run_id string").text(path)
+        df = df.join(finished.select("run_id").distinct(), "run_id", "left_semi")
+        shard = F.col("shard")
     else:
         raise ValueError(f"layout must be one of {LAYOUTS}")
     return df.select(shard.alias("shard"), F.col("value").alias("record")).where(F.col("record") != "")

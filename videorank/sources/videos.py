@@ -64,6 +64,11 @@ def query_videos(videos: DataFrame, sql: str) -> DataFrame:
     return videos.sparkSession.sql(sql)
 
 
+def table_files(folder: str, name: str) -> str:
+    """A stream's path for the Parquet table ``name``, whether it is one file or a folder of files."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder`` (stored as ``<folder>/<name>.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

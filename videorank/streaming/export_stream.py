@@ -2,8 +2,8 @@
 
 Each micro-batch is ranked and rendered exactly as the batch export does (``as_of`` is a fixed
 parameter, never the clock) and its records are added to the partitioned shards as
-``shard=<n>/batch_id=<b>/part-*``. A batch replaced on replay overwrites only its own
-``batch_id`` folders, and its manifest entry is keyed by the batch id, so a restart from the
+``shard=<n>/run_id=batch-<b>/part-*``. A batch replaced on replay overwrites only its own
+folders, and its manifest entry is keyed by the batch id, so a restart from the
 checkpoint neither loses nor doubles records.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from videorank.plans.export import export_params, videos_to_records
@@ -38,12 +37,8 @@ def start_export_stream(
     params = export_params(as_of, seed, "partitioned", source="stream")
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
-        records = (
-            videos_to_records(batch, as_of, seed)
-            .select("shard", "record")
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
-        observations = stage_shards(records, path, "partitioned", "overwrite", extra_partitions=("batch_id",))
+        records = videos_to_records(batch, as_of, seed).select("shard", "record")
+        observations = stage_shards(records, path, "partitioned", "append", run_id=f"batch-{batch_id}")
         publish_shards(batch.sparkSession, observations, path, "partitioned", params, run_id=f"batch-{batch_id}")
 
     writer = videos_stream.writeStream.foreachBatch(export_batch).option("checkpointLocation", checkpoint)
