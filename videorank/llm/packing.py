@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 
 K1, B = 1.2, 0.75  # BM25's saturation of repeated terms and its length normalisation
 SHARD_DOCUMENTS, SHARD_TOKENS = 2048, 4 << 20
+LINES = 64  # new words that are encoded as the lines of one text, which is faster than one by one
 _SPACES = re.compile(r" \s")
 
 
@@ -59,14 +61,15 @@ class TextEncoder:
             self.known.clear()
         new = set().union(*[t for t in texts if t]) - self.known.keys()
         plain = [w for w in new if "\n" not in w]
-        ids = np.array(self.tokenizer.encode("\n".join([" " + w for w in plain]), add_special_tokens=False).ids, dtype=self.dtype)
-        breaks = np.flatnonzero(ids == self.line_break)
-        if len(breaks) == len(plain) - 1:  # one long text encodes faster than many short ones
-            size, raw = ids.itemsize, ids.tobytes()
-            starts, ends = [0, *((breaks + 1) * size).tolist()], [*(breaks * size).tolist(), len(raw)]
-            self.known.update(zip(plain, [raw[a:b] for a, b in zip(starts, ends, strict=True)], strict=True))
-            new -= self.known.keys()
-        rest = list(new)
+        groups = [plain[at : at + LINES] for at in range(0, len(plain), LINES)]
+        found = self.tokenizer.encode_batch(["\n".join([" " + w for w in group]) for group in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, found, strict=True):
+            ids = np.array(encoding.ids, dtype=self.dtype)
+            breaks = np.flatnonzero(ids == self.line_break).tolist()
+            if len(breaks) == len(group) - 1:
+                raw, size = ids.tobytes(), ids.itemsize
+                self.known.update({w: raw[a * size : b * size] for w, a, b in zip(group, [0, *[x + 1 for x in breaks]], [*breaks, len(ids)], strict=True)})
+        rest = list(new - self.known.keys())
         found = self.tokenizer.encode_batch([" " + w for w in rest], add_special_tokens=False)
         self.known.update(zip(rest, [self._bytes(x.ids) for x in found], strict=True))
 
@@ -74,6 +77,12 @@ class TextEncoder:
         return np.array(ids, dtype=self.dtype).tobytes()
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder per worker, whose memory of words outlives a task."""
+    return TextEncoder(path)
+
+
 class Piece(NamedTuple):
     """Tokens ``start`` to ``start + length`` of a document, at ``offset`` of a sequence."""
 
@@ -100,7 +109,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, *, id_col: str = "
     id_type = documents.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoder.encode(batch.column(1).to_pylist(), end_id), pa.binary())], names=["id", "tokens"])
 
