@@ -59,7 +59,7 @@ class TextEncoder:
     def _learn(self, texts: list[list[str] | None]) -> None:
         if len(self.known) > self.memory:
             self.known.clear()
-        new = set().union(*[t for t in texts if t]) - self.known.keys()
+        new = [w for w in set().union(*[t for t in texts if t]) if w not in self.known]
         plain = [w for w in new if "\n" not in w]
         groups = [plain[at : at + LINES] for at in range(0, len(plain), LINES)]
         found = self.tokenizer.encode_batch(["\n".join([" " + w for w in group]) for group in groups], add_special_tokens=False)
@@ -69,7 +69,7 @@ class TextEncoder:
             if len(breaks) == len(group) - 1:
                 raw, size = ids.tobytes(), ids.itemsize
                 self.known.update({w: raw[a * size : b * size] for w, a, b in zip(group, [0, *[x + 1 for x in breaks]], [*breaks, len(ids)], strict=True)})
-        rest = list(new - self.known.keys())
+        rest = [w for w in new if w not in self.known]
         found = self.tokenizer.encode_batch([" " + w for w in rest], add_special_tokens=False)
         self.known.update(zip(rest, [self._bytes(x.ids) for x in found], strict=True))
 
