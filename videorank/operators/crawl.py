@@ -52,3 +52,33 @@ def site_rollup(domains: DataFrame, visits: DataFrame, links: DataFrame) -> Data
         F.coalesce(F.sum("inbound_links"), F.lit(0)).cast("bigint").alias("inbound_links"),
         F.coalesce(F.sum("outbound_links"), F.lit(0)).cast("bigint").alias("outbound_links"),
     )
+
+
+def domain_link_rank(domains: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """Each domain's PageRank over the distinct links between ``domains``, with its links in and out.
+
+    Links from or to nowhere, to domains not in the table, or of a domain to itself don't count. A
+    domain without links out gives its score to all alike. Every score is within ``tolerance``
+    (relative) of the exact solution: after n steps from equal scores, a step that changes no score
+    by more than a share c leaves an error below c * (n + 1 / (1 - damping)).
+    """
+    known = domains.select("domain_id")
+    pairs = (links.select(F.col("from_domain_id").alias("source"), F.col("to_domain_id").alias("target")).where("source <> target").distinct()
+             .join(known.withColumnRenamed("domain_id", "source"), "source", "left_semi")
+             .join(known.withColumnRenamed("domain_id", "target"), "target", "left_semi").checkpoint())
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("source").alias("id"), F.lit(1).alias("out")),
+                                          F.struct(F.col("target").alias("id"), F.lit(0).alias("out")))).alias("end"))
+    counts = ends.groupBy(F.col("end.id").alias("domain_id")).agg(F.count_if(F.col("end.out") == 0).alias("links_in"), F.sum("end.out").alias("links_out"))
+    scores = domains.select("domain_id", "host").join(counts, "domain_id", "left").fillna(0, ["links_in", "links_out"])
+    total = domains.count()
+    scores = scores.withColumn("score", F.lit(1 / max(total, 1))).checkpoint()
+    step, change = 0, 1.0
+    while total and change * (step + 1 / (1 - damping)) > tolerance:
+        idle = scores.where("links_out = 0").agg(F.sum("score")).first()[0] or 0.0
+        given = pairs.join(scores.select(F.col("domain_id").alias("source"), F.try_divide("score", "links_out").alias("share")), "source")
+        given = given.groupBy(F.col("target").alias("domain_id")).agg(F.sum("share").alias("received"))
+        new = (1 - damping) / total + damping * (F.coalesce("received", F.lit(0.0)) + idle / total)
+        after = scores.join(given, "domain_id", "left").withColumn("before", F.col("score")).withColumn("score", new).drop("received").checkpoint()
+        change = after.agg(F.max(F.abs(F.col("score") / F.col("before") - 1))).first()[0]
+        scores, step = after.drop("before"), step + 1
+    return scores.select("domain_id", "host", "links_in", "links_out", "score")

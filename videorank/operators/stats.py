@@ -21,9 +21,12 @@ def snapshot_struct() -> Column:
     return F.struct(*[F.col(c) for c in SNAPSHOT_FIELDS])
 
 
-def winning_snapshots(updates: DataFrame) -> DataFrame:
-    """``(video_id, winner)``: each video's winning snapshot as a struct, partially aggregated map-side."""
-    return updates.groupBy("video_id").agg(F.max(snapshot_struct()).alias("winner"))
+def winning_snapshots(updates: DataFrame, *more: str) -> DataFrame:
+    """``(video_id, winner)``: each video's winning snapshot as a struct, partially aggregated map-side.
+
+    The struct also holds the columns ``more``; they don't decide, as an update id's copies are equal.
+    """
+    return updates.groupBy("video_id").agg(F.max(F.struct(*SNAPSHOT_FIELDS, *more)).alias("winner"))
 
 
 def combine_winners(winners: DataFrame) -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from videorank import functions as vf
 from videorank.operators import catalog, counters, dedupe, profile, quality, ranking, records, reports, routing, stats
-from videorank.operators.crawl import site_rollup
+from videorank.operators.crawl import domain_link_rank, site_rollup
+from videorank.operators.related import related_videos
 from videorank.operators.reports import all_shards, fill_missing
-from videorank.plans import export
+from videorank.operators.search import search_terms, write_search_index
+from videorank.plans import export, index_files
 from videorank.schema import CATALOG_DATE, STAT_COUNTERS, VIDEO_COLUMNS
 from videorank.session import new_work_dir
 from videorank.sources.shards import manifest, read_shards, shard_totals, write_shards
@@ -403,6 +405,25 @@ def site_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_rollup(t["web_domains"], t["web_visits"], t["web_links"])
 
 
+def domain_link_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains scored by the links that lead to them, so that the crawler visits the most referenced first."""
+    t = _tables(spark, data_dir, ["web_domains", "web_links"])
+    return domain_link_rank(t["web_domains"], t["web_links"])
+
+
+# ---- search and suggestions ----------------------------------------------------------------
+
+def build_search_index_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE) -> DataFrame:
+    """Build and store the word index over the latest version of each video."""
+    latest = latest_videos(spark, data_dir, ["video_tags", "video_text"])
+    return write_search_index(search_terms(ranking.score_with_fallback(latest, as_of)), out or new_work_dir(spark, "search-index"))
+
+
+def related_videos_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE, k: int = 10) -> DataFrame:
+    """The ``k`` videos to suggest next to each video: those that share most topics, best ranked first."""
+    return related_videos(ranking.score_with_fallback(latest_videos(spark, data_dir, ["topics"]), as_of), k)
+
+
 # ---- shard outputs -----------------------------------------------------------------------
 
 def export_videos_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE,
@@ -469,6 +490,23 @@ def export_changed_since_job(spark: SparkSession, data_dir: str, out: str | None
     return export.export_changed_since(table, path, since, as_of, seed)
 
 
+def deliver_index_updates_job(spark: SparkSession, data_dir: str, out: str | None = None, since: datetime = DEFAULT_SINCE,
+                              as_of: date = CATALOG_DATE, seed: int = 0) -> DataFrame:
+    """Append a fresh record to the indexer's files for every video whose metadata or counters changed after ``since``."""
+    return index_files.deliver_updates(videos(spark, data_dir), load_table(spark, data_dir, "stat_updates"), out or new_work_dir(spark, "index"),
+                                       since, as_of, seed)
+
+
+def compact_shards_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Rid the index files at ``out`` of outdated records; the tables in ``data_dir`` aren't read."""
+    return index_files.compact_index(spark, out)
+
+
+def shard_drift_report_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE, seed: int = 0) -> DataFrame:
+    """Export the latest versions over the export at ``out``; records added to and removed from each shard."""
+    return index_files.replace_export(videos(spark, data_dir), out or new_work_dir(spark, "index"), as_of, seed)
+
+
 def export_videos_stream_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE,
                              seed: int = 0, files_per_batch: int | None = None) -> DataFrame:
     """Export the video table read as a stream of appended files; returns records per shard."""

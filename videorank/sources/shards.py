@@ -238,6 +238,35 @@ def _partitioned_sizes(spark: SparkSession, path: str, run_id: str, shard_count:
         return dict(enumerate(pool.map(finish, range(shard_count))))
 
 
+def replace_shard_files(spark: SparkSession, source: str, path: str, shards: set[int]) -> None:
+    """Move the files of ``shards`` from ``source`` over those at ``path``, each in one step.
+
+    Shards that ``path`` lacks are moved as well, so that all exist afterwards.
+    """
+    fs, jvm, root = _hadoop(spark, path)
+    fs.mkdirs(root)
+    new = fs.resolvePath(_hadoop(spark, source)[2])
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    kinds = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kinds, 1)
+    options[0] = kinds.OVERWRITE
+
+    def move(n: int) -> None:
+        target = _path(jvm, root, flat_shard_name(n))
+        if n in shards or not fs.exists(target):
+            files.rename(_path(jvm, new, flat_shard_name(n)), fs.makeQualified(target), options)
+
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        list(pool.map(move, range(SHARD_COUNT)))
+
+
+def record_run(spark: SparkSession, path: str, run_id: str, params: dict, changes: dict[int, tuple[int, int]]) -> None:
+    """Enter a finished run in the manifest: the records and bytes it added to each shard, or took away."""
+    text = json.dumps(params, sort_keys=True, default=str)
+    lines = "".join(json.dumps({"params": text, "shard": n, "records": r, "bytes": b}) + "\n" for n, (r, b) in sorted(changes.items()))
+    _write_small_file(spark, f"{path.rstrip('/')}/{MANIFEST_DIR}/run_id={run_id}", "manifest.json", lines)
+
+
 def _write_small_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a small metadata file under a hidden name, then rename it into place in one step."""
     fs, jvm, root = _hadoop(spark, folder)
@@ -276,12 +305,7 @@ def publish_shards(
         sizes = _finish_flat(spark, path, shard_count)
     else:
         sizes = _partitioned_sizes(spark, path, run_id, shard_count)
-    text = json.dumps(params or {}, sort_keys=True, default=str)
-    lines = "".join(
-        json.dumps({"params": text, "shard": n, "records": counts.get(n, 0), "bytes": sizes.get(n, 0)}) + "\n"
-        for n in range(shard_count)
-    )
-    _write_small_file(spark, f"{path.rstrip('/')}/{MANIFEST_DIR}/run_id={run_id}", "manifest.json", lines)
+    record_run(spark, path, run_id, params or {}, {n: (counts.get(n, 0), sizes.get(n, 0)) for n in range(shard_count)})
     return run_id
 
 
