@@ -19,6 +19,7 @@ from videorank.llm.outliers import reject_outliers, text_statistics
 from videorank.llm.packing import TextEncoder, pack_documents
 from videorank.llm.quality import fit_quality, score_quality
 from videorank.llm.simhash import choose_parts, near_duplicates
+from videorank.llm.token_counts import count_tokens
 from videorank.llm.toxicity import fit_toxicity, score_toxicity
 from videorank.llm.url_templates import judge_urls
 
@@ -164,7 +165,7 @@ def test_url_verdicts(spark):
 def test_chat_round_trip_within_the_budget(spark):
     # Made-up turns, some of which hold the template's own control strings.
     turns = [(c, t, ("system", "user", "assistant")[0 if t == 0 else 1 + t % 2], f"<|turn|>{t} <\\|end|> " + "word " * (t * c)) for c in range(4) for t in range(9)]
-    windows = chat_windows(spark.createDataFrame([*turns, (9, None, None, None)], "conv_id int, turn int, role string, text string"), budget=200, history=60)
+    windows = chat_windows(spark.createDataFrame([*turns, (9, None, None, None)], "conv_id int, turn int, role string, text string"), TOKENIZER, budget=200, history=60)
     found = {r["conv_id"]: r for r in conversation_digests(windows).collect()}
     for c in range(4):
         said = "".join(f"{r}\n{t}\n" for k, _, r, t in turns if k == c)
@@ -172,6 +173,24 @@ def test_chat_round_trip_within_the_budget(spark):
         assert (found[c]["n_turns"], found[c]["turns_sha256"]) == (9, hashlib.sha256(said.encode()).hexdigest())
         assert found[c]["loss_sha256"] == hashlib.sha256(loss.encode()).hexdigest()
     assert windows.where("conv_id = 3").count() > 1 and found[9]["n_turns"] == 1
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert all(len(tokenizer.encode(r["text"]).ids) <= 200 for r in windows.collect())
+
+
+def test_chat_windows_of_rare_words_fit_the_budget(spark):
+    rng = random.Random(3)  # made-up turns of words that take several tokens each
+    turns = [(c, t, ("system", "user", "assistant")[0 if t == 0 else 1 + (t + 1) % 2], prose(rng, rng.randrange(5, 60))) for c in range(9) for t in range(12)]
+    windows = chat_windows(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"), TOKENIZER, budget=400, history=100).collect()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert max(len(tokenizer.encode(r["text"]).ids) for r in windows) <= 400
+    assert sum(r["new_from"] > 0 for r in windows) >= len(windows) - 9
+
+
+def test_token_counts_equal_the_tokenizer(spark):
+    rng, tokenizer = random.Random(1), Tokenizer.from_file(TOKENIZER)
+    texts = ["".join(rng.choice([" ", "  ", "\n", "a", "aaa", "The", " ración", "é", "'s", "12", "<|", "漢字", "\r\n", " running", prose(rng, 2)]) for _ in range(20)) for _ in range(300)]
+    found = count_tokens(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), TOKENIZER, "id").collect()
+    assert {r["id"]: r["tokens"] for r in found} == {i: len(tokenizer.encode(t).ids) for i, t in enumerate(texts)}
 
 
 def test_main_text_leaves_the_frame_of_a_page_out(spark):

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from videorank.llm.token_counts import count_tokens
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 
 
@@ -20,19 +22,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def chat_windows(turns: DataFrame, *, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
+def chat_windows(turns: DataFrame, tokenizer_path: str, *, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                  text_col: str = "text", budget: int = 1024, history: int = 256, target_role: str = "assistant") -> DataFrame:
     """One row per window: conversation, ``window`` (its order), ``text``, ``new_from`` and ``targets``.
 
     Each turn is new in exactly one window. Windows after the first begin with the conversation's
-    first system turn and the latest turns before them of up to ``history`` tokens together; that
-    repeated part ends at offset ``new_from``. ``targets`` are the spans (``start``, ``length``, in
+    first system turn and the latest turns before them of up to ``history`` tokens together, as far
+    as the budget has room for them beside the new turns; that repeated part ends at offset ``new_from``. ``targets`` are the spans (``start``, ``length``, in
     characters) that count for the loss: the texts of new turns of ``target_role``.
 
     Prefix sums of the turns' tokens cut the conversation: turns that lie between the same two
-    multiples of ``budget - history`` share a window, and one that crosses a multiple has its own.
-    So only a turn that is too long by itself exceeds the budget. Tokens are estimated as one per
-    four bytes. Turns are ordered by number, then role and text; repeated turns stay, null roles
+    multiples of ``budget`` less ``history`` and system turn share a window, and one that crosses a
+    multiple has its own. So only a turn that is too long by itself exceeds the budget. Tokens are
+    those of the byte-level BPE tokenizer at ``tokenizer_path``, markup included. Turns are ordered by number, then role and text; repeated turns stay, null roles
     and texts are empty, rows without a conversation id form one conversation.
     """
     conversation = F.col(conversation_col)
@@ -40,31 +42,32 @@ def chat_windows(turns: DataFrame, *, conversation_col: str = "conv_id", turn_co
     rows = turns.select(conversation.alias("conversation"), F.col(turn_col).alias("number"), role.alias("role"), text.alias("raw"))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
     rows = rows.withColumns({"piece": F.concat(head, escape(F.col("raw")), F.lit(END)), "head": F.length(head)})
-    rows = rows.withColumns({"tokens": F.ceil(F.octet_length("piece") / 4), "chars": F.length("piece")})
-
     order = Window.partitionBy("conversation").orderBy("number", "role", "raw")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = {name: F.coalesce(F.sum(c).over(before), F.lit(0)) for name, c in (("from", "tokens"), ("at", "chars"))}
-    system = F.struct(F.col("from"), F.col("piece"))
-    rows = rows.withColumns({**so_far, "order": F.row_number().over(order)}).drop("number", "raw")
-
-    place = Window.partitionBy("conversation").orderBy("from")
-    size = max(budget - history, 1)
-    start, end = F.floor(F.col("from") / size), F.floor((F.col("from") + F.col("tokens") - 1) / size)
-    rows = rows.withColumns({
-        "start": start, "end": end,
-        "system": F.first(F.when(F.col("role") == "system", system), ignorenulls=True).over(place.rowsBetween(Window.unboundedPreceding, -1)),
-    })
+    rows = rows.withColumns({"chars": F.length("piece"), "order": F.row_number().over(order)}).drop("number", "raw")
+    tokens = count_tokens(rows, tokenizer_path, "conversation", "order", text_col="piece").withColumnsRenamed({"conversation": "_conversation", "order": "_order"})
+    rows = rows.join(tokens, F.col("conversation").eqNullSafe(F.col("_conversation")) & (F.col("order") == F.col("_order"))).drop("_conversation", "_order")
+
+    place = Window.partitionBy("conversation").orderBy("order")
+    before = place.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({name: F.coalesce(F.sum(c).over(before), F.lit(0)) for name, c in (("from", "tokens"), ("at", "chars"))})
+    system = F.first(F.when(F.col("role") == "system", F.struct("from", "piece", "tokens")), ignorenulls=True)
+    whole = place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.greatest(budget - history - F.coalesce(system.over(whole)["tokens"], F.lit(0)), F.lit(1))
+    rows = rows.withColumns({"size": size, "system": system.over(before)})
+    rows = rows.withColumns({"start": F.floor(F.col("from") / F.col("size")), "end": F.floor((F.col("from") + F.col("tokens") - 1) / F.col("size"))})
     first = (F.lag("start").over(place).isNull() | (F.lag("start").over(place) != F.col("start")) | (F.lag("end").over(place) != F.col("end")))
     rows = rows.withColumn("first", first)
-    recent = F.collect_list(F.struct("from", "piece")).over(place.rangeBetween(-history, -1))
-    rows = rows.withColumn("recent", F.when(F.col("first"), recent))
+    recent = F.collect_list(F.struct("from", "piece")).over(Window.partitionBy("conversation").orderBy("from").rangeBetween(-history, -1))
+    rows = rows.withColumns({"recent": F.when(F.col("first"), recent), "system": F.when(F.col("first"), F.col("system"))})
 
     new = F.array_sort(F.collect_list(F.struct("order", "piece", "at", "head", "chars", (F.col("role") == target_role).alias("target"))))
     windows = rows.groupBy("conversation", "start", "end").agg(
         F.min("order").alias("window"), new.alias("new"), F.first("system", ignorenulls=True).alias("system"),
-        F.max("recent").alias("recent"))
-    others = F.filter(F.coalesce("recent", F.array()), lambda t: ~t["from"].eqNullSafe(F.col("system")["from"]))
+        F.max("recent").alias("recent"), F.min("from").alias("from"), (budget - F.sum("tokens")).alias("room"))
+    windows = windows.withColumn("system", F.when(F.col("system")["tokens"] <= F.col("room"), F.col("system")))
+    windows = windows.withColumn("room", F.col("room") - F.coalesce(F.col("system")["tokens"], F.lit(0)))
+    others = F.filter(F.coalesce("recent", F.array()), lambda t: (
+        ~t["from"].eqNullSafe(F.col("system")["from"]) & (F.col("from") - t["from"] <= F.col("room"))))
     repeated = F.concat(F.coalesce(F.col("system")["piece"], F.lit("")), F.array_join(F.transform(others, lambda t: t["piece"]), ""))
     windows = windows.withColumn("repeated", repeated).withColumn("new_from", F.length("repeated"))
     spans = F.transform(F.filter("new", lambda t: t["target"]), lambda t: F.struct(
