@@ -132,13 +132,19 @@ def test_benchmark_passages_with_changed_words(spark, documents):
 
 def test_lines_of_many_sites_stay_once(spark):
     line, rare = "all rights reserved by us", "seen on four sites only"
-    rows = [(i, f"own text number {i} here\n{line}\n{rare if i < 4 else 'x'}\nhi", f"s{i}") for i in range(6)] + [(9, None, None), (10, "", "s1")]
+    rows = [(i, f"own text number {i} here\n{line}\n{rare if i < 4 else 'x'}\n\nhi", f"s{i}") for i in range(6)] + [(9, None, None), (10, "", "s1")]
     found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in drop_shared_lines(
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    want = {i: (t if i == 0 or i > 5 else t.replace(f"{line}\n", ""), int(0 < i < 6)) for i, t, _ in rows}
+    want = {i: (t if i == 0 or i > 5 else t.replace(f"{line}\n", "").removesuffix("\nhi"), 2 * int(0 < i < 6)) for i, t, _ in rows}
     assert found == want
 
 
+def test_short_lines_of_many_sites_stay_once(spark):
+    rows = [(i, f"text {i}\nAll rights reserved.\n\nend {i}", f"s{i}") for i in range(5)]
+    found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [rows[0][1], *[f"text {i}\n\nend {i}" for i in range(1, 5)]]
+
+
 def test_statistics_and_outliers(documents):
     rows = text_statistics(documents.select("doc_id", "lang", "source", "text")).collect()
     for r in rows[::25] + rows[-8:]:

@@ -16,21 +16,21 @@ SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)  # three standard errors, relat
 
 
 def drop_shared_lines(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                      site_col: str = "source", min_sites: int = 5, min_words: int = 4) -> DataFrame:
+                      site_col: str = "source", min_sites: int = 5) -> DataFrame:
     """``documents`` without their boilerplate lines, and ``removed_lines`` (int) with their number.
 
     Each such line stays once, at its first place in the document with the smallest id, so that
     copies of a whole document don't all lose their text. Lines are compared without white space at
-    their ends; those of fewer than ``min_words`` words always stay, as they recur by chance. Null
-    texts stay null, a null site counts as none. Repeated rows are all treated alike, and a column
-    named ``removed_lines`` is replaced.
+    their ends; short ones count like long ones, only blank lines always stay. Null texts stay null,
+    a null site counts as none. Repeated rows are all treated alike, and a column named
+    ``removed_lines`` is replaced.
     """
     documents = without(documents, "removed_lines")
     text_key = F.xxhash64(text_col)
     rows = documents.select(F.col(id_col).alias("id"), text_key.alias("text_key"), F.col(site_col).cast("string").alias("site"),
                             F.posexplode(F.split(text_col, "\n", -1)).alias("at", "line"))
     line = F.trim(F.regexp_replace("line", r"[\t\r]+", " "))
-    lines = (rows.where(F.size(F.split(line, " +")) >= min_words)
+    lines = (rows.where(line != "")
              .select("id", "text_key", "site", "at", F.xxhash64(line).alias("line")))
 
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
