@@ -29,9 +29,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest id.
+
+    Rows are told apart by a stored number, so that of rows with one id, or without any, one stays
+    too. A null id comes after all others.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(numbered.select(key.alias("_key"), "text"), id_col="_key")
+    first = groups.where("_key = component_id").select("_key._row")
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_each
 from videorank.llm.chat import chat_windows, conversation_digests
 from videorank.llm.components import connected_components
 from videorank.llm.decontamination import find_benchmark_passages
@@ -130,6 +131,14 @@ def test_benchmark_passages_with_changed_words(spark, documents):
     assert found == {(i, str(i), i % 7) for i in range(20)}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(12)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, d)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (3, c), (3, d)], key=str)
+
+
 def test_lines_of_many_sites_stay_once(spark):
     line, rare = "all rights reserved by us", "seen on four sites only"
     rows = [(i, f"own text number {i} here\n{line}\n{rare if i < 4 else 'x'}\n\nhi", f"s{i}") for i in range(6)] + [(9, None, None), (10, "", "s1")]
