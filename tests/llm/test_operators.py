@@ -177,6 +177,14 @@ def test_url_verdicts(spark):
         ("ba.net", "/en/", "net/", "block"), ("", "", None, "allow"), ("", "", None, "allow"), ("a.org", "/x", None, "allow")]
 
 
+def test_url_shapes_of_a_busy_host_stay_rows(spark):
+    slugs = ["".join(random.Random(i).choices("abcdefgh", k=12)) for i in range(300)]
+    urls = [f"http://a.org/{'spam' if i % 2 else 'blog'}/{slug}" for i, slug in enumerate(slugs)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), {"a.org/spam/a": "block", "a.org/blog/a": "allow"})
+    assert {(r["template"], r["verdict"]) for r in found.where("rule is null").collect()} == {("/spam/*", "block"), ("/blog/*", "allow")}
+    assert "collect_set" not in found._jdf.queryExecution().toString()
+
+
 def test_chat_round_trip_within_the_budget(spark):
     # Made-up turns, some of which hold the template's own control strings.
     turns = [(c, t, ("system", "user", "assistant")[0 if t == 0 else 1 + t % 2], f"<|turn|>{t} <\\|end|> " + "word " * (t * c)) for c in range(4) for t in range(9)]

@@ -58,19 +58,18 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], *, url_col: str = "ur
 
     tree = urls.groupBy("host", "_shape").agg(F.count("rule").alias("labelled"), F.count_if(blocks).alias("blocked"))
     segments = F.split("_shape", "/", -1)
-    template = F.lit("")
-    tree = tree.withColumn("template", template)
+    tree = tree.withColumn("template", F.lit("")).checkpoint()
     for depth in range(1, DEPTH + 1):
         here = F.get(segments, F.lit(depth))
-        values = F.approx_count_distinct(here).over(Window.partitionBy("host", "template"))
-        tree = tree.withColumn("_values", values).withColumn(
+        wide = tree.groupBy("host", "template").agg(F.approx_count_distinct(here).alias("_values"))
+        wide = wide.where(F.col("_values") > branches)
+        tree = tree.join(wide, ["host", "template"], "left").withColumn(
             "template", F.when(here.isNull(), F.col("template")).otherwise(
-                F.concat("template", F.lit("/"), F.when(F.col("_values") > branches, "*").otherwise(here))))
-    tree = tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"),
-                                                F.collect_set("_shape").alias("shapes"))
-    tree = _pool_similar(tree)
+                F.concat("template", F.lit("/"), F.when(F.col("_values").isNotNull(), "*").otherwise(here)))).drop("_values").checkpoint()
+    templates = _pool_similar(tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
     purity = (F.col("blocked") + prior * prior_weight) / (F.col("labelled") + prior_weight)
-    judged = tree.select("host", "template", (purity >= reject_from).alias("_rejected"), F.explode("shapes").alias("_shape"))
+    templates = templates.select("host", "template", (purity >= reject_from).alias("_rejected"))
+    judged = tree.select("host", "template", "_shape").join(templates, ["host", "template"])
 
     verdict = reduce(lambda other, rule: F.when(F.col("rule") == rule, rules[rule]).otherwise(other), rules,
                      F.when(F.col("_rejected"), "block").otherwise("allow"))
