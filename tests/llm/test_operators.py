@@ -225,6 +225,19 @@ def test_main_text_leaves_the_frame_of_a_page_out(spark):
     assert [r["text"] for r in rows.orderBy("page_id").collect()] == ["", "", "plain"]
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div class='content has-sidebar'><p>{}</p></div></body>",
+    "<body><article class='post category-social'><p>{}</p></article></body>",
+    "<body><div class='widget'><article class='related'><p>{}</p></article></div><div class='comments'><article>nice post</article></div></body>",
+    "<body><div class='widget'><p>{}</p></div></body>",
+    "<html><head><title>t</title><body><p>{}</p></body></html>",
+    "<html><head><title>t</title><p>{}</p></html>",
+])
+def test_main_text_survives_common_markup(page):
+    text = "A paragraph of the article that is long enough to be its main text."
+    assert main_text(page.format(text)) == text
+
+
 def test_empty_tables(documents):
     none = documents.where("doc_id < 0").select("doc_id", "text", "lang", "source")
     assert near_duplicates(none).count() == pack_documents(none, TOKENIZER).count() == drop_shared_lines(none).count() == 0

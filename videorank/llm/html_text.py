@@ -18,10 +18,11 @@ from videorank.llm.frames import add_columns
 
 ASIDE = frozenset("""head title script style noscript template iframe object svg canvas nav header footer aside form
     button select textarea dialog menu""".split())
-#: Words in class, id and role that mark an element as no part of the article.
-ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Classes, ids and roles that mark an element as no part of the article: each consists of such words only.
+ASIDE_NAMES = re.compile(r"""(?:^|\s)(?:(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal
     |newsletter|subscribe|comments?|disqus|replies|respond|sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer|header
-    |masthead|contentinfo|share|sharing|social|related|widget|search|toolbar|pagination)(?:$|[\s_-])""", re.I | re.X)
+    |masthead|contentinfo|share|sharing|social|related|widget|search|toolbar|pagination)(?:[_-]+(?=\w)|(?=\s|$)))+(?=\s|$)""", re.I | re.X)
 BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4
     h5 h6 hr html li main ol p pre section summary table tbody tfoot thead tr ul""".split())
 REGIONS = frozenset("article body div main section td".split())
@@ -30,17 +31,24 @@ SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page: text, tags inside, and the region they stand in."""
+    """Collects the blocks of a page: text, tags inside, and the region they stand in.
 
-    def __init__(self) -> None:
+    With ``by_name`` elements are dropped by class, id and role too, but never the page's first
+    article, whatever it is called and stands in.
+    """
+
+    def __init__(self, by_name: bool = True) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether it is dropped, region
-        self.dropped, self.region, self.regions = False, 0, 0
+        self.by_name, self.article = by_name, False
+        self.open: list[tuple[str, int, int]] = []  # tag, and what held before it: dropped, region
+        self.dropped, self.region, self.regions = 0, 0, 0  # dropped: 1 by name, 2 by tag
         self.blocks: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close("head")
         self.tags += 1
         if tag in BLOCKS:
             self._end_block()
@@ -51,11 +59,14 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        aside = tag in ASIDE or bool(names) and tag not in ("html", "body", "main") and ASIDE_NAMES.search(names) is not None
+        named = self.by_name and bool(names) and tag not in ("html", "body", "main") and ASIDE_NAMES.search(names) is not None
+        aside = 2 if tag in ASIDE else int(named)
         if aside and not self.dropped:
             self._end_block()
         self.open.append((tag, self.dropped, self.region))
-        self.dropped = self.dropped or aside
+        self.dropped = max(self.dropped, aside)
+        if tag in ("article", "main") and not self.article and self.dropped < 2:
+            self.article, self.dropped = True, 0
         inside = any(name in ("article", "main") for name, _, _ in self.open[:-1])
         if tag in ("article", "main") or tag in REGIONS and not inside:
             self.regions += 1
@@ -78,7 +89,7 @@ class _Blocks(HTMLParser):
     def _close(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                if self.dropped and not self.open[i][1]:
+                if bool(self.dropped) != bool(self.open[i][1]):
                     self._end_block()
                 _, self.dropped, self.region = self.open[i]
                 del self.open[i:]
@@ -98,10 +109,13 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    page = _Blocks()
-    page.feed(html)
-    page.close()
-    if not page.blocks:
+    for by_name in (True, False):  # a page whose whole text stands in elements dropped by name is read without the names
+        page = _Blocks(by_name)
+        page.feed(html)
+        page.close()
+        if page.blocks:
+            break
+    else:
         return ""
     ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in page.blocks])
     weight = np.convolve(np.ones(len(ratio)), SMOOTHING, "full")[2:-2]
