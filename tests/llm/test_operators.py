@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_one_of_each
 from videorank.llm.chat import chat_windows, conversation_digests
 from videorank.llm.components import connected_components
-from videorank.llm.decontamination import find_benchmark_passages
+from videorank.llm.decontamination import RECALL, BenchmarkIndex, find_benchmark_passages
 from videorank.llm.html_text import extract_text, main_text
 from videorank.llm.line_dedup import drop_shared_lines
 from videorank.llm.outliers import reject_outliers, text_statistics
@@ -131,6 +131,19 @@ def test_benchmark_passages_with_changed_words(spark, documents):
     assert found == {(i, str(i), i % 7) for i in range(20)}
 
 
+def test_heavily_changed_long_passages_are_found():
+    rng = random.Random(60)
+    items = [[f"q{rng.randrange(3000)}" for _ in range(60)] for _ in range(400)]
+    texts = []
+    for words in items:
+        changed = list(words)
+        for at in rng.sample(range(60), 12):
+            changed[at] = "other"
+        texts.append(prose(rng, 20) + " " + " ".join(changed) + " " + prose(rng, 20))
+    found = BenchmarkIndex([str(i) for i in range(400)], [" ".join(w) for w in items], 0.2, 8).search(texts)
+    assert sum(any(p["item"] == str(i) for p in found[i]) for i in range(400)) >= RECALL * 400
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rng = random.Random(12)
     a, b, c, d = (prose(rng, 80) for _ in range(4))

@@ -4,7 +4,8 @@ Edit distance is hard to search by, Hamming distance is easy. A random walk over
 CGK embedding) turns one into the other: at each step it writes out the current word and moves on or
 stays, as a random bit of that step and word says. Two texts that differ by an edit soon walk in step
 again, so most of what they write agrees. Each of several walks samples a few of its steps as a hash
-key; windows of the documents that share a key with an item are compared with it exactly.
+key; windows of the documents that share a key with an item are compared with it exactly. Walks are
+added until they find the wanted share of trial copies with as many edits as are allowed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, functions as F
 from videorank.llm.frames import add_columns, without
 from videorank.llm.words import mix, word_blocks
 
-WALKS = 16  # hash tables
+RECALL = 0.995  # share of trial copies, edited as much as allowed, that the walks have to find
+MOST_WALKS = 256  # hash tables for items of similar length, should the recall not be reached before
+TRIALS = 1000
 SAMPLED = 3  # steps in a key
 GROWTH = 1.25  # lengths of items that are searched with one window differ by this factor at most
 EARLY = 4  # the first sampled step is one of so many
@@ -29,6 +32,7 @@ class _Walk(NamedTuple):
     """One hash table: which steps make the key, the items' keys (sorted), and their words at each step."""
 
     seed: int
+    begin: int  # the item's word that the walk begins at
     steps: list[int]
     keys: np.ndarray
     items: np.ndarray
@@ -71,17 +75,37 @@ class BenchmarkIndex:
         draw = np.random.default_rng(shortest)
         text = np.concatenate([self.words[i] for i in group])
         start = np.cumsum([0, *[len(self.words[i]) for i in group[:-1]]])
-        walks = []
-        for seed in range(WALKS):
+        edited, at, source = self._trials(group, draw)
+        missed = np.ones(len(at), dtype=bool)
+        walks: list[_Walk] = []
+        while len(walks) < MOST_WALKS and missed.mean() > 1 - RECALL:
+            seed, begin = len(walks), int(draw.integers(shortest // 2 + 1))
             # An early step rules most places out. A walk moves on at every second step, so all lie within the item.
-            later = draw.choice(np.arange(EARLY, max(int(1.6 * shortest), EARLY + SAMPLED)), SAMPLED - 1, replace=False)
+            later = draw.choice(np.arange(EARLY, max(int(1.6 * (shortest - begin)), EARLY + SAMPLED)), SAMPLED - 1, replace=False)
             steps = [int(draw.integers(EARLY)), *sorted(later.tolist())]
             words = [np.zeros(_AT_STEP, dtype=bool) for _ in steps]
-            _, key = _walk(text, start, seed, steps, words, learn=True)
+            _, key = _walk(text, start + begin, seed, steps, words, learn=True)
             order = np.argsort(key, kind="stable")
-            walks.append(_Walk(seed, steps, key[order], np.array(group)[order], words))
+            walks.append(_Walk(seed, begin, steps, key[order], np.array(group)[order], words))
+            trial = np.flatnonzero(missed)
+            place, found = _walk(edited, at[trial] + begin, seed, steps, words)
+            trial = trial[np.searchsorted(at[trial] + begin, place)]
+            missed[trial[found == key[source[trial]]]] = False
         return _Lengths(shortest, shortest - max(self.edits[i] for i in group), walks)
 
+    def _trials(self, group: list[int], draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Copies of items with all allowed edits at random places: words, where each begins, and its item's place in ``group``."""
+        source = draw.integers(len(group), size=TRIALS)
+        copies = []
+        for i in source.tolist():
+            words = self.words[group[i]]
+            new = draw.integers(1 << 63, size=len(words), dtype=np.uint64)
+            kinds = np.zeros(len(words), dtype=int)
+            kinds[draw.choice(len(words), self.edits[group[i]], replace=False)] = draw.choice([1, 1, 2, 3], self.edits[group[i]])
+            pair = np.stack([np.where(kinds == 1, new, words), new], axis=1)  # 1: replaced, 2: lost, 3: a word added after it
+            copies.append(pair[np.stack([kinds != 2, kinds == 3], axis=1)])
+        return np.concatenate(copies), np.cumsum([0, *[len(c) for c in copies[:-1]]]), source
+
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """Per text, the items in it: name, number of edits, and the word after which they end."""
         out: list[list[dict]] = [[] for _ in texts]
@@ -109,12 +133,12 @@ class BenchmarkIndex:
             end = np.minimum(np.arange(len(words)) + group.shortest, len(words))
             start = np.flatnonzero(common[end] - common[:-1] >= group.least_common)
             for walk in group.walks:
-                place, key = _walk(words, start, walk.seed, walk.steps, walk.words)
+                place, key = _walk(words, start[start + walk.begin < len(words)] + walk.begin, walk.seed, walk.steps, walk.words)
                 low = np.searchsorted(walk.keys, key)
                 count = np.searchsorted(walk.keys, key, side="right") - low
                 hit = np.repeat(np.arange(len(place)), count)
                 nth = np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count)
-                pairs.append(place[hit] * len(self.words) + walk.items[low[hit] + nth])
+                pairs.append((place[hit] - walk.begin) * len(self.words) + walk.items[low[hit] + nth])
         found = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
         return list(zip((found // len(self.words)).tolist(), (found % len(self.words)).tolist(), strict=True)) if len(found) else []
 
