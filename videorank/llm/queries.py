@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from videorank.llm.decontamination import find_benchmark_passages
 from videorank.llm.html_text import extract_text
+from videorank.llm.licenses import find_licenses
 from videorank.llm.line_dedup import drop_shared_lines
 from videorank.llm.outliers import reject_outliers, text_statistics
 from videorank.llm.packing import pack_documents
@@ -18,6 +19,8 @@ from videorank.llm.url_templates import judge_urls
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -97,3 +100,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in the packed sequences."""
     pieces = pack_documents(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where the four commonest are named in full.
+
+    ``score`` is the certainty of the surest one, 0 without any.
+    """
+    found = find_licenses(table(spark, data_dir, "documents").select("doc_id", "text"), phrases=tuple(LICENSE_PHRASES))
+    named = F.create_map(*[F.lit(x) for pair in LICENSE_PHRASES.items() for x in pair])
+    base = F.transform("phrases.phrase", lambda p: F.element_at(named, p))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    sure = F.greatest(F.coalesce(F.array_max("licenses.certainty"), F.lit(0.0)), F.when(F.size("phrases") > 0, 0.9).otherwise(0.0))
+    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min("phrases.start").cast("long").alias("first_word"), F.array_max("phrases.start").cast("long").alias("last_word"),
+                        joined(base).alias("base_labels"), joined(F.concat(base, F.col("licenses.label"))).alias("labels"), sure.alias("score"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 SHORTEST_GRAM = 2
 GRAMS = "word string, n long, letters int, grams array<string>, lookups array<string>"
@@ -36,7 +36,7 @@ def spelling_variants(documents: DataFrame, *, text_col: str = "text", min_lette
     if min_letters < 2 * SHORTEST_GRAM:
         raise ValueError(f"words need {2 * SHORTEST_GRAM} letters for a gram from each end")
     found = documents.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(LETTERS), F.lit(0))).alias("word"))
-    words = (found.select(F.translate("word", UPPER, UPPER.lower()).alias("word")).where(F.length("word") >= min_letters)
+    words = (found.select(F.translate("word", ascii_uppercase, ascii_lowercase).alias("word")).where(F.length("word") >= min_letters)
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count).checkpoint())
     near = near_words(words, sample_words, list_length)
     first = F.min(F.struct((-F.col("near_n")).alias("rank"), F.col("near")))
