@@ -78,9 +78,9 @@ afl-{1.1 1.2 2.0 2.1 3.0}  academic free licen[cs]e (?:version |v)?{}
 osl-{1.0 2.0 2.1 3.0}    open software licen[cs]e (?:version |v)?{}
 ofl-{1.0 1.1}            sil open font licen[cs]e (?:version |v)?{}
 ofl-{1.0 1.1}            ofl (?:version |v)?{}
-bsl-1.0                  boost software licen[cs]e(?: (?:version |v)?1 0)?
-busl-1.1                 business source licen[cs]e(?: (?:version |v)?1 1)?
-sspl-1.0                 server side public licen[cs]e(?: (?:version |v)?1)?
+bsl-1.0                  boost software licen[cs]e(?: version)?(?: v?1 0)?
+busl-1.1                 business source licen[cs]e(?: version)?(?: v?1 1)?
+sspl-1.0                 server side public licen[cs]e(?: version)?(?: v?1)?
 odc-by-1.0               open data commons attribution licen[cs]e(?: v?1 0)?
 odbl-1.0                 open (?:data commons open )?database licen[cs]e(?: v?1 0)?
 pddl-1.0                 open data commons public domain dedication(?: and licen[cs]e)?

@@ -35,9 +35,9 @@ def spelling_variants(documents: DataFrame, *, text_col: str = "text", min_lette
     """
     if min_letters < 2 * SHORTEST_GRAM:
         raise ValueError(f"words need {2 * SHORTEST_GRAM} letters for a gram from each end")
-    found = documents.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(LETTERS), F.lit(0))).alias("word"))
-    words = (found.select(F.translate("word", ascii_uppercase, ascii_lowercase).alias("word")).where(F.length("word") >= min_letters)
-             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count).checkpoint())
+    lowered = F.translate(text_col, ascii_uppercase, ascii_lowercase)
+    found = documents.select(F.explode(F.regexp_extract_all(lowered, F.lit(LETTERS), F.lit(0))).alias("word"))
+    words = (found.where(F.length("word") >= min_letters).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count).checkpoint())
     near = near_words(words, sample_words, list_length)
     first = F.min(F.struct((-F.col("near_n")).alias("rank"), F.col("near")))
     forms = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), first.alias("first"))
