@@ -46,8 +46,10 @@ def _div(a: Column, b: int) -> Column:
     return F.call_function("div", a, F.lit(b))
 
 
-def as_of_column(as_of: date | str | None) -> Column:
-    """The as-of date as a DATE column: a fixed literal, or today's date when ``None``."""
+def as_of_column(as_of: date | str | Column | None) -> Column:
+    """The as-of date as a DATE column: a column, a fixed literal, or today's date when ``None``."""
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, datetime):
@@ -63,7 +65,7 @@ def utc_day_number(ts_col: Column) -> Column:
     return _div(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), MICROS_PER_DAY).cast("int")
 
 
-def age_days(ts_col: Column, as_of: date | str | None = None) -> Column:
+def age_days(ts_col: Column, as_of: date | str | Column | None = None) -> Column:
     """Calendar days from the UTC publication date to ``as_of``; negative when published later."""
     return (F.unix_date(as_of_column(as_of)) - utc_day_number(ts_col)).cast("int")
 

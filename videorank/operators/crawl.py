@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,3 +84,21 @@ def domain_link_rank(domains: DataFrame, links: DataFrame, damping: float = 0.85
         change = after.agg(F.max(F.abs(F.col("score") / F.col("before") - 1))).first()[0]
         scores, step = after.drop("before"), step + 1
     return scores.select("domain_id", "host", "links_in", "links_out", "score")
+
+
+def crawl_distance(domains: DataFrame, links: DataFrame, start: Sequence[int]) -> DataFrame:
+    """The fewest links that lead from any of the domains ``start`` to each domain (``distance``); null if none do.
+
+    Links are followed in their direction and count only between ``domains``. Each step follows the
+    links out of the domains reached last and keeps those not reached before, so that a link is followed once.
+    """
+    known = domains.select("domain_id")
+    pairs = (links.select(F.col("from_domain_id").alias("source"), F.col("to_domain_id").alias("domain_id")).where("source <> domain_id").distinct()
+             .join(known, "domain_id", "left_semi").join(known.withColumnRenamed("domain_id", "source"), "source", "left_semi").checkpoint())
+    last = known.where(F.col("domain_id").isin(list(start))).distinct().withColumn("distance", F.lit(0)).checkpoint()
+    reached = last
+    while not last.isEmpty():
+        ahead = pairs.join(last.select(F.col("domain_id").alias("source"), "distance"), "source").select("domain_id", (F.col("distance") + 1).alias("distance")).distinct()
+        last = ahead.join(reached, "domain_id", "left_anti").checkpoint()
+        reached = reached.unionByName(last).checkpoint()
+    return domains.select("domain_id", "host").join(reached, "domain_id", "left")

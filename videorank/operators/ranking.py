@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from videorank.functions.ranking import (
@@ -24,7 +24,7 @@ from videorank.functions.ranking import (
 RANK_COLUMNS = ["xrank", "age_tags", "age_days", "absolute_rank", "rank_status", "hashtags"]
 
 
-def score_with_fallback(df: DataFrame, as_of: date | str | None = None) -> DataFrame:
+def score_with_fallback(df: DataFrame, as_of: date | str | Column | None = None) -> DataFrame:
     """Add ``rank_status``, ``age_days``, ``score``, ``age_tags`` and ``absolute_rank``.
 
     The tests run in order (title, date, views, likes, dislikes) and the first failure keeps

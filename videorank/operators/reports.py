@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from videorank.functions.ranking import RANK_STATUSES, age_days
+from videorank.functions.ranking import RANK_STATUSES, age_band, age_days, utc_day_number
 from videorank.schema import SHARD_COUNT
 
 
@@ -132,3 +134,38 @@ def channel_freshness_report(latest: DataFrame, as_of=None) -> DataFrame:
     counts.append(F.count_if(F.col("_age").isNull()).alias("no_date"))
     report = aged.groupBy("channel_id").agg(*counts)
     return report.withColumn("fresh_share", (F.col("up1year") / F.col("videos")).cast("double"))
+
+
+def catalog_cube(latest: DataFrame, as_of=None) -> DataFrame:
+    """Videos, channels and views by language, category and age band, with every subtotal.
+
+    Null stands for 'all' of a column; a missing value is the empty string. Videos and views are summed up
+    per channel first, so that the cube's eight groupings copy those few rows and not the videos.
+    """
+    band = age_band(age_days(F.col("ts_video_published"), as_of))
+    keys = {"language": F.lower(F.trim("video_language")), "category": F.trim("video_category_id"), "age_band": band}
+    by_channel = latest.groupBy(*[F.coalesce(c, F.lit("")).alias(name) for name, c in keys.items()], "channel_id").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("stats_views"), F.lit(0)).alias("seen"))
+    return by_channel.cube(*keys).agg(F.sum("n").alias("videos"), F.count_distinct("channel_id").alias("channels"), F.sum("seen").alias("views"))
+
+
+def channel_view_sketches(latest: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """A summary of the view counts of each channel's videos per day of publication (UTC).
+
+    ``sketch`` holds their distribution and merges with others; ``accuracy`` is its size, and 1000 keeps a
+    quantile's rank within half a percent. Videos without a date or a view count are left out.
+    """
+    dated = latest.where(F.col("ts_video_published").isNotNull() & F.col("stats_views").isNotNull())
+    day = F.date_from_unix_date(utc_day_number(F.col("ts_video_published")))
+    return dated.groupBy("channel_id", day.alias("day")).agg(F.count(F.lit(1)).alias("videos"), F.kll_sketch_agg_bigint("stats_views", accuracy).alias("sketch"))
+
+
+def channel_view_quantiles(sketches: DataFrame, from_day: date, to_day: date, accuracy: int = 1000) -> DataFrame:
+    """What a typical and a top video of each channel earned in views, of those published in a span of days (both included).
+
+    Only the stored summaries are read, whatever the span.
+    """
+    merged = sketches.where(F.col("day").between(from_day, to_day)).groupBy("channel_id").agg(
+        F.sum("videos").alias("videos"), F.kll_merge_agg_bigint("sketch", accuracy).alias("sketch"))
+    quantiles = {"median_views": 0.5, "p90_views": 0.9, "p99_views": 0.99}
+    return merged.select("channel_id", "videos", *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in quantiles.items()])

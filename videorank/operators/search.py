@@ -2,43 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from videorank.operators.skew import look_up
+
 # A term starts with a letter or digit and runs on over letters, digits and combining marks.
 TERM = r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*"
 
 FIELDS = {"in_title": "video_title", "in_tags": "video_tags", "in_text": "video_text"}
 
 
+def terms_of(text: Column) -> Column:
+    """The lower-cased terms of a text in order; a null text has none."""
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TERM), F.lit(0)), lambda term: F.lower(term))
+
+
 def search_terms(scored: DataFrame) -> DataFrame:
     """One row per term and video of ``scored`` (one row per video, with ``absolute_rank``).
 
     ``in_title``, ``in_tags`` and ``in_text`` count the term's occurrences, ``term_videos`` the videos
     that hold it. Terms are lower-cased; null fields have none. A common term's videos are counted
-    before the shuffle and joined back, never gathered in one task.
+    before the shuffle and the counts broadcast, so that they are never gathered in one task.
     """
     def words(name: str, field: str) -> Column:
-        found = F.regexp_extract_all(F.coalesce(F.col(field), F.lit("")), F.lit(TERM), F.lit(0))
-        return F.transform(found, lambda term: F.struct(F.lower(term).alias("term"), F.lit(name).alias("place")))
+        return F.transform(terms_of(F.col(field)), lambda term: F.struct(term.alias("term"), F.lit(name).alias("place")))
 
     found = scored.select("video_id", "absolute_rank", F.explode(F.concat(*[words(*f) for f in FIELDS.items()])).alias("word"))
     terms = found.groupBy("word.term", "video_id").agg(
-        *[F.count_if(F.col("word.place") == name).alias(name) for name in FIELDS], F.first("absolute_rank").alias("absolute_rank"))
-    spread = terms.groupBy("term").agg(F.count(F.lit(1)).alias("term_videos"))
-    return terms.join(spread, "term").select("term", "video_id", *FIELDS, "term_videos", "absolute_rank")
+        *[F.count_if(F.col("word.place") == name).alias(name) for name in FIELDS], F.first("absolute_rank").alias("absolute_rank")).checkpoint()
+    spread = terms.groupBy("term").agg(F.count(F.lit(1)).alias("term_videos")).checkpoint()
+    return look_up(terms, spread, "term", counts=spread).select("term", "video_id", *FIELDS, "term_videos", "absolute_rank")
+
+
+def tier_bounds(scored: DataFrame) -> list[int]:
+    """The least rank of the best hundredth and of the best tenth of the videos."""
+    found = scored.agg(F.percentile_approx("absolute_rank", [0.99, 0.9])).first()[0]
+    return sorted(set(found or []), reverse=True)
 
 
-def write_search_index(terms: DataFrame, path: str) -> DataFrame:
+def write_search_index(terms: DataFrame, path: str, bounds: Sequence[int] = ()) -> DataFrame:
     """Store ``terms`` in term order and read them back.
 
-    Each file holds a range of terms and each of its row groups a smaller one, so that a filter on
-    ``term`` reads only where the term can be. A common term spreads over several files.
+    Videos that rank at least ``bounds[0]`` go to the folder of the first tier, those from ``bounds[1]`` to the
+    second, and so on, as most searches end with the best videos. In a tier, each file holds a range of terms and
+    each of its row groups a smaller one, so that a filter on ``term`` reads only where the term can
+    be. A common term spreads over several files.
     """
-    terms.repartitionByRange("term", "video_id").sortWithinPartitions("term", "video_id").write.mode("overwrite").parquet(path)
-    return terms.sparkSession.read.parquet(path)
+    tier = sum((F.when(F.col("absolute_rank") < bound, 1).otherwise(0) for bound in bounds), F.lit(0))
+    placed = terms.withColumn("tier", tier).repartitionByRange("tier", "term", "video_id").sortWithinPartitions("tier", "term", "video_id")
+    placed.write.mode("overwrite").partitionBy("tier").parquet(path)
+    return terms.sparkSession.read.parquet(path).drop("tier")
 
 
 def find_videos(spark: SparkSession, path: str, word: str) -> DataFrame:
     """The videos that hold ``word``, the highest ranked first."""
-    return spark.read.parquet(path).where(F.col("term") == F.lower(F.lit(word))).orderBy(F.desc("absolute_rank"), "video_id")
+    return spark.read.parquet(path).drop("tier").where(F.col("term") == F.lower(F.lit(word))).orderBy(F.desc("absolute_rank"), "video_id")
+
+
+def search_videos(spark: SparkSession, path: str, queries: Sequence[str], k: int = 10) -> DataFrame:
+    """The ``k`` best ranked videos that hold every term of a query in any field, for each of ``queries``.
+
+    Returns ``query``, ``position`` from 1, ``video_id`` and ``absolute_rank``; ties go to the smaller id. A
+    query given twice is answered once; one without terms or matches has no row. The tiers of the index at
+    ``path`` are read from the best one on, until each query has its videos: all terms of a video
+    are in one tier, and no video of a later tier ranks higher.
+    """
+    asked = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string").select("query", F.array_distinct(terms_of(F.col("query"))).alias("terms"))
+    missing = {r["query"]: (k, r["terms"]) for r in asked.collect() if r["terms"]}
+    index = spark.read.parquet(path)
+    found: list[tuple] = []
+    for tier in sorted({int(t) for file in index.inputFiles() for t in re.findall(r"/tier=(\d+)/", file)}):
+        if not missing:
+            break
+        matches = best_matches(index.where(F.col("tier") == tier), {q: terms for q, (_, terms) in missing.items()}, k).collect()
+        for query, (left, terms) in list(missing.items()):
+            best = sorted((r["position"], r["video_id"], r["absolute_rank"]) for r in matches if r["query"] == query)[:left]
+            found += [(query, k - left + position, video, rank) for position, video, rank in best]
+            missing[query] = (left - len(best), terms)
+        missing = {q: m for q, m in missing.items() if m[0]}
+    return spark.createDataFrame(found, "query string, position int, video_id string, absolute_rank long")
+
+
+def best_matches(index: DataFrame, queries: dict[str, list[str]], k: int) -> DataFrame:
+    """The ``k`` best rows of ``index`` for each query, given with its distinct terms."""
+    spark = index.sparkSession
+    asked = spark.createDataFrame([(q, t, len(terms)) for q, terms in queries.items() for t in terms], "query string, term string, terms long")
+    held = index.where(F.col("term").isin(sorted({t for terms in queries.values() for t in terms}))).select("term", "video_id", "absolute_rank")
+    whole = held.join(F.broadcast(asked), "term").groupBy("query", "video_id", "terms").agg(F.first("absolute_rank").alias("absolute_rank"), F.count(F.lit(1)).alias("held"))
+    order = Window.partitionBy("query").orderBy(F.desc("absolute_rank"), "video_id")
+    return whole.where(F.col("held") == F.col("terms")).select("query", F.row_number().over(order).alias("position"), "video_id", "absolute_rank").where(F.col("position") <= k)

@@ -10,6 +10,7 @@ a new folder under the session's shared work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,20 @@ from pyspark.sql import functions as F
 
 from videorank import functions as vf
 from videorank.operators import catalog, counters, dedupe, profile, quality, ranking, records, reports, routing, stats
-from videorank.operators.crawl import domain_link_rank, site_rollup
+from videorank.operators.crawl import crawl_distance, domain_link_rank, site_rollup
+from videorank.operators.history import rank_at_visit, version_history
 from videorank.operators.related import related_videos
 from videorank.operators.reports import all_shards, fill_missing
-from videorank.operators.search import search_terms, write_search_index
+from videorank.operators.search import search_terms, search_videos, tier_bounds, write_search_index
+from videorank.operators.tags import tag_pairs
 from videorank.plans import export, index_files
 from videorank.schema import CATALOG_DATE, STAT_COUNTERS, VIDEO_COLUMNS
-from videorank.session import new_work_dir
+from videorank.session import new_work_dir, path_exists
 from videorank.sources.shards import manifest, read_shards, shard_totals, write_shards
 from videorank.sources.videos import load_table, query_videos, scan_video_stream, scan_videos, table_files
 from videorank.streaming.export_stream import start_export_stream
 from videorank.streaming.stats_stream import current_ranks, merge_changed, merged_from_winners, rerank_changed, start_winner_stream
+from videorank.streaming.views_stream import rising_videos, start_day_stream
 
 ROW_ID = ["video_id", "ts_data_update"]
 
@@ -37,6 +41,9 @@ CATALOG_TABLES = ["videos", "stat_updates", "channels", "video_categories", "web
 # The increment boundary for the changed-since export.
 DEFAULT_SINCE = datetime(2016, 12, 20, tzinfo=timezone.utc)
 
+# Searches for trying out the word index.
+SAMPLE_QUERIES = ("soju pori noli", "Taxejuli, HETOLOPE!", "café ma")
+
 
 def videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video table, conformed to its 33-column schema.
@@ -312,6 +319,32 @@ def video_view_growth_job(spark: SparkSession, data_dir: str, as_of: date = CATA
     return stats.view_growth(load_table(spark, data_dir, "stat_updates"), titles, as_of, days)
 
 
+def rising_videos_stream_job(spark: SparkSession, data_dir: str, k: int = 100, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """The videos of each day whose views rise fastest, from the stats feed read as a stream."""
+    work = out or new_work_dir(spark, "rising-videos")
+    reader = spark.readStream.schema(load_table(spark, data_dir, "stat_updates").schema)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    start_day_stream(reader.parquet(table_files(data_dir, "stat_updates")), f"{work}/days", f"{work}/checkpoint").awaitTermination()
+    return rising_videos(spark, f"{work}/days", k)
+
+
+def video_version_history_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store every version of each video with the time it was valid; returns the versions and what changed in each.
+
+    The stored table has all source columns; ``operators.history.catalog_at`` reads the catalog of any moment from it.
+    """
+    path = out or new_work_dir(spark, "video-history")
+    version_history(videos(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("video_id", "version", "valid_from", "valid_to", "changed")
+
+
+def rank_at_visit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank that each embedded video had when the crawler saw the page, to learn which sites pick up videos early."""
+    t = _tables(spark, data_dir, ["web_visits", "stat_updates"])
+    latest = dedupe.dedupe_videos(videos(spark, data_dir).select("video_id", "ts_data_update", "video_title", "ts_video_published"))
+    return rank_at_visit(t["web_visits"], latest, t["stat_updates"])
+
+
 # ---- table profiles ----------------------------------------------------------------------
 
 def count_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,6 +425,25 @@ def channel_freshness_report_job(spark: SparkSession, data_dir: str, as_of: date
     return reports.channel_freshness_report(latest_videos(spark, data_dir, ["channel_id"]), as_of)
 
 
+def catalog_cube_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE) -> DataFrame:
+    """Videos, channels and views by language, category and age band with all subtotals, for a dashboard."""
+    columns = ["video_id", "ts_data_update", "video_language", "video_category_id", "ts_video_published", "channel_id", "stats_views"]
+    return reports.catalog_cube(dedupe.dedupe_videos(videos(spark, data_dir).select(*columns)), as_of)
+
+
+def channel_view_quantiles_job(spark: SparkSession, data_dir: str, from_day: date = date(2016, 10, 1), to_day: date = date(2016, 12, 26),
+                               out: str | None = None) -> DataFrame:
+    """Median and top view counts of each channel's videos published in a span of days.
+
+    Stores a summary per channel and day first, unless ``out`` holds them already, and answers from these.
+    """
+    path = out or new_work_dir(spark, "view-sketches")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        latest = dedupe.dedupe_videos(videos(spark, data_dir).select("video_id", "ts_data_update", "channel_id", "ts_video_published", "stats_views"))
+        reports.channel_view_sketches(latest).write.mode("overwrite").parquet(path)
+    return reports.channel_view_quantiles(spark.read.parquet(path), from_day, to_day)
+
+
 # ---- feed and crawl reports ----------------------------------------------------------------
 
 def stats_feed_lag_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,12 +463,38 @@ def domain_link_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return domain_link_rank(t["web_domains"], t["web_links"])
 
 
+def crawl_distance_job(spark: SparkSession, data_dir: str, start: Sequence[int] = (1,)) -> DataFrame:
+    """How many links lie between the crawl's start and each domain, to find those it reaches late or never."""
+    t = _tables(spark, data_dir, ["web_domains", "web_links"])
+    return crawl_distance(t["web_domains"], t["web_links"], start)
+
+
 # ---- search and suggestions ----------------------------------------------------------------
 
 def build_search_index_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE) -> DataFrame:
     """Build and store the word index over the latest version of each video."""
-    latest = latest_videos(spark, data_dir, ["video_tags", "video_text"])
-    return write_search_index(search_terms(ranking.score_with_fallback(latest, as_of)), out or new_work_dir(spark, "search-index"))
+    latest = ranking.score_with_fallback(latest_videos(spark, data_dir, ["video_tags", "video_text"]), as_of)
+    bounds = tier_bounds(ranking.score_with_fallback(latest_videos(spark, data_dir), as_of))
+    return write_search_index(search_terms(latest), out or new_work_dir(spark, "search-index"), bounds)
+
+
+def search_videos_job(spark: SparkSession, data_dir: str, queries: Sequence[str] = SAMPLE_QUERIES, k: int = 10, index: str | None = None,
+                      as_of: date = CATALOG_DATE) -> DataFrame:
+    """The ``k`` best ranked videos that hold all words of each query, with their titles.
+
+    Answers from the word index at ``index``, as :func:`build_search_index_job` stores it; without one it is built first.
+    """
+    if index is None:
+        index = new_work_dir(spark, "search-index")
+        build_search_index_job(spark, data_dir, index, as_of)
+    found = search_videos(spark, index, queries, k)
+    listed = videos(spark, data_dir).select("video_id", "ts_data_update", "video_title").join(F.broadcast(found.select("video_id").distinct()), "video_id", "left_semi")
+    return found.join(dedupe.dedupe_videos(listed), "video_id").select("query", "position", "video_id", "video_title", "absolute_rank")
+
+
+def tag_pairs_job(spark: SparkSession, data_dir: str, min_videos: int = 5) -> DataFrame:
+    """Tags that videos bear together more often than by chance, to widen searches and suggest tags."""
+    return tag_pairs(dedupe.dedupe_videos(videos(spark, data_dir).select("video_id", "ts_data_update", "video_tags")), min_videos)
 
 
 def related_videos_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE, k: int = 10) -> DataFrame:

@@ -32,7 +32,8 @@ def moment(text: str) -> datetime:
 
 
 PARAMETERS = {"as_of": date.fromisoformat, "seed": int, "since": moment, "mode": str, "n": int, "k": int, "sql": str, "days": int,
-              "files_per_batch": int}
+              "files_per_batch": int, "min_videos": int, "index": str, "from_day": date.fromisoformat, "to_day": date.fromisoformat}
+LISTS = {"queries": str, "start": int}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -47,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE", help="option for --source")
     for name, kind in PARAMETERS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"the job's parameter {name}")
+    for name, kind in LISTS.items():
+        parser.add_argument(f"--{name}", type=kind, nargs="+", help=f"the job's parameter {name}")
     args = parser.parse_args(argv)
 
     from videorank.session import build_session
@@ -54,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"videorank-{args.job}", master=args.master)
     job = getattr(jobs, f"{args.job}_job")
     taken = inspect.signature(job).parameters
-    given = {name: getattr(args, name) for name in ("out", *PARAMETERS) if getattr(args, name) is not None}
+    given = {name: getattr(args, name) for name in ("out", *PARAMETERS, *LISTS) if getattr(args, name) is not None}
     if unknown := sorted(given.keys() - taken.keys()):
         parser.error(f"{args.job} has no parameter {', '.join(unknown)}")
     kwargs = {"as_of": date.today(), **given} if "as_of" in taken else given

@@ -22,7 +22,7 @@ from videorank.operators.stats import apply_snapshots, combine_winners, winning_
 from videorank.session import path_exists
 
 
-def _store_by_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def store_by_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its own ``batch_id`` partition; a replay replaces them."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -50,7 +50,7 @@ def start_winner_stream(
     winners = winning_snapshots(updates_stream)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        _store_by_batch(batch, winners_path, batch_id)
+        store_by_batch(batch, winners_path, batch_id)
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -87,7 +87,7 @@ def follow_changes(latest_videos: DataFrame, store_path: str,
 
     def step(batch_winners: DataFrame, batch_id: int) -> None:
         merged = apply_snapshots(latest_videos, batch_winners, how="inner")
-        _store_by_batch(finish(merged), store_path, batch_id)
+        store_by_batch(finish(merged), store_path, batch_id)
 
     return step
 
