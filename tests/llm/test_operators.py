@@ -85,11 +85,15 @@ def test_packing_keeps_every_token_once(documents):
     assert all(size <= 1024 and size & (size - 1) == 0 for size in sizes)
 
 
-def test_words_encode_like_whole_texts():
+def test_texts_encode_as_by_the_tokenizers_library():
     encoder, tokenizer, rng = TextEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER), random.Random(1)
     for _ in range(300):
         text = "".join(rng.choice([" ", "  ", "\n", "\t", "a", "The", "é", "'s", "12", "<|endoftext|>", "\x1c", "\r\n"]) for _ in range(9))
         assert np.frombuffer(encoder.encode([text], 0)[0], encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+    long = " " * 5_000_000 + "x"
+    assert encoder.fast and np.frombuffer(encoder.encode([long], 0)[0], encoder.dtype).tolist() == tokenizer.encode(long).ids + [0]
+    other = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert other.fast is None and len(other.encode(["some words", None], 0)) == 2
 
 
 def test_quality_tells_junk_from_prose(spark, documents):

@@ -7,6 +7,7 @@ window, and the index returns its best unused neighbours, which fill the window
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -15,71 +16,66 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 K1, B = 1.2, 0.75  # BM25's saturation of repeated terms and its length normalisation
 SHARD_DOCUMENTS, SHARD_TOKENS = 2048, 4 << 20
-LINES = 64  # new words that are encoded as the lines of one text, which is faster than one by one
-_SPACES = re.compile(r" \s")
+# What byte-level tokenizers split texts by before they merge.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_BLANK = r"\s{100000}"  # more white space than tiktoken can take in one run
 
 
 class TextEncoder:
-    """Token ids of whole texts, with a bounded memory of the ids of single words.
+    """Token ids of whole texts.
 
-    A single space before a word always begins a token, so texts are encoded word by word. Texts
-    with other white space after a space are encoded as a whole.
+    Byte-level BPE files, which most tokenizers are, are encoded by tiktoken: it finds the same ids in a
+    fraction of the time. Other tokenizers, and texts that name a special token, take the tokenizer's own library.
     """
 
-    def __init__(self, path: str, memory: int = 400_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[-1]
-        self.memory, self.known = memory, {}
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.fast = byte_level_encoding(spec)
+        self.special = re.compile("|".join([LONG_BLANK, *[re.escape(t["content"]) for t in spec["added_tokens"]]]))
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and then ``end_id``, as bytes of ``dtype``; nulls are empty texts."""
-        end = self._bytes([end_id])
-        out: list[bytes] = []
-        for at in range(0, len(texts), 256):
-            words = [None if _SPACES.search(t) else t.split(" ") for t in (t or "" for t in texts[at : at + 256])]
-            self._learn(words)
-            for text, parts in zip(texts[at : at + 256], words, strict=True):
-                if not text:
-                    out.append(end)
-                elif parts is None:
-                    out.append(self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids) + end)
-                else:
-                    first = self._bytes(self.tokenizer.encode(parts[0], add_special_tokens=False).ids)
-                    out.append(b"".join([first, *map(self.known.__getitem__, parts[1:]), end]))
-        return out
-
-    def _learn(self, texts: list[list[str] | None]) -> None:
-        if len(self.known) > self.memory:
-            self.known.clear()
-        new = [w for w in set().union(*[t for t in texts if t]) if w not in self.known]
-        plain = [w for w in new if "\n" not in w]
-        groups = [plain[at : at + LINES] for at in range(0, len(plain), LINES)]
-        found = self.tokenizer.encode_batch(["\n".join([" " + w for w in group]) for group in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, found, strict=True):
-            ids = np.array(encoding.ids, dtype=self.dtype)
-            breaks = np.flatnonzero(ids == self.line_break).tolist()
-            if len(breaks) == len(group) - 1:
-                raw, size = ids.tobytes(), ids.itemsize
-                self.known.update({w: raw[a * size : b * size] for w, a, b in zip(group, [0, *[x + 1 for x in breaks]], [*breaks, len(ids)], strict=True)})
-        rest = [w for w in new if w not in self.known]
-        found = self.tokenizer.encode_batch([" " + w for w in rest], add_special_tokens=False)
-        self.known.update(zip(rest, [self._bytes(x.ids) for x in found], strict=True))
-
-    def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=self.dtype).tobytes()
+        return [np.array([*self._ids(text or ""), end_id], dtype=self.dtype).tobytes() for text in texts]
+
+    def _ids(self, text: str) -> list[int]:
+        if self.fast is None or self.special.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
+def byte_level_encoding(spec: dict) -> tiktoken.Encoding | None:
+    """The encoding of a tokenizer file's content if it is byte-level BPE that merges in the order of its ids, else None."""
+    model, split = spec["model"], spec["pre_tokenizer"] or {}
+    plain = not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges"))
+    if model["type"] != "BPE" or not plain or spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True):
+        return None
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    # Such files write each byte as one printable character: itself, or else the next one from U+0100 on.
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"] for t in spec["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 @lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
-    """One encoder per worker, whose memory of words outlives a task."""
+    """One encoder per worker, which outlives a task."""
     return TextEncoder(path)
 
 
