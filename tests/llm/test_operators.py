@@ -165,6 +165,12 @@ def test_lines_of_many_sites_stay_once(spark):
     assert found == want
 
 
+def test_documents_without_ids_lose_shared_lines_too(spark):
+    rows = [(None, f"own text {i}\nshared line", f"s{i}") for i in range(6)] + [(1, "x\nshared line", "s1")]
+    found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sum("shared line" in r["text"] for r in found) == 1 and sum(r["removed_lines"] for r in found) == 6
+
+
 def test_short_lines_of_many_sites_stay_once(spark):
     rows = [(i, f"text {i}\nAll rights reserved.\n\nend {i}", f"s{i}") for i in range(5)]
     found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).orderBy("doc_id").collect()

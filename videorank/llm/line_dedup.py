@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from videorank.llm.frames import without
+from videorank.operators.skew import look_up
 
 SKETCH_BITS = 12
 SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)  # three standard errors, relative
@@ -19,8 +20,8 @@ def drop_shared_lines(documents: DataFrame, *, id_col: str = "doc_id", text_col:
                       site_col: str = "source", min_sites: int = 5) -> DataFrame:
     """``documents`` without their boilerplate lines, and ``removed_lines`` (int) with their number.
 
-    Each such line stays once, at its first place in the document with the smallest id, so that
-    copies of a whole document don't all lose their text. Lines are compared without white space at
+    Each such line stays once, at its first place in the document with the smallest id (a null id comes first), so
+    that copies of a whole document don't all lose their text. Lines are compared without white space at
     their ends; short ones count like long ones, only blank lines always stay. Null texts stay null,
     a null site counts as none. Repeated rows are all treated alike, and a column named
     ``removed_lines`` is replaced.
@@ -34,13 +35,14 @@ def drop_shared_lines(documents: DataFrame, *, id_col: str = "doc_id", text_col:
              .select("id", "text_key", "site", "at", F.xxhash64(line).alias("line")))
 
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
-                                       F.min(F.struct("id", "at")).alias("first"))
+                                       F.min(F.struct("id", "text_key", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
     spread = spread.where(F.col("sites") >= min_sites * (1 - SKETCH_ERROR)).checkpoint()
     near = spread.where(F.col("sites") <= min_sites * (1 + SKETCH_ERROR)).select("line")
     exact = lines.select("line", "site").join(near, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("exact"))
-    shared = spread.join(exact, "line", "left").where(F.coalesce("exact", "sites") >= min_sites).select("line", "first")
+    shared = spread.join(exact, "line", "left").where(F.coalesce("exact", "sites") >= min_sites).select("line", "first", "n").checkpoint()
 
-    removed = (lines.drop("site").join(shared, "line").where(~F.struct("id", "at").eqNullSafe(F.col("first")))
+    removed = (look_up(lines.drop("site"), shared.drop("n"), "line", counts=shared.select("line", "n"))
+               .where(F.col("first").isNotNull() & ~F.struct("id", "text_key", "at").eqNullSafe(F.col("first")))
                .groupBy("id", "text_key").agg(F.collect_set("at").alias("removed")))
     own = documents.withColumn("_text_key", text_key)
     joined = own.join(removed, F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_text_key") == F.col("text_key")), "left")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from videorank.llm.components import connected_components
 from videorank.llm.frames import add_columns
+from videorank.operators.skew import look_up
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 BLOCK_ROWS = 1024  # rows of a cell that are compared in one block
@@ -51,14 +52,16 @@ def near_duplicates(documents: DataFrame, *, id_col: str = "doc_id", text_col: s
     """
     docs = fingerprints(documents.select(id_col, F.col(text_col).alias("_text")), text_col="_text", shingle_words=shingle_words)
     docs = docs.select(id_col, "fingerprint").checkpoint()
-    distinct = docs.groupBy("fingerprint").agg(F.min(id_col).alias("_first")).checkpoint()
+    distinct = docs.groupBy("fingerprint").agg(F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("n")).checkpoint()
     rows = distinct.count()
     sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_rows).toPandas()["fingerprint"].to_numpy(np.int64)
     near = connected_components(links(distinct.select("fingerprint"), choose_parts(sample, rows, max_bits), max_bits))
     named = distinct.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     named = named.select("fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_component"))
-    least = named.groupBy("_component").agg(F.min("_first").alias("component_id"))
-    return docs.join(named.join(least, "_component").select("fingerprint", "component_id"), "fingerprint").select(id_col, "fingerprint", "component_id")
+    least = named.groupBy("_component").agg(F.min("_first").alias("component_id"), F.count(F.lit(1)).alias("n")).checkpoint()
+    names = look_up(named.select("fingerprint", "_component"), least.drop("n"), "_component", counts=least.select("_component", "n"))
+    found = look_up(docs, names.select("fingerprint", "component_id"), "fingerprint", counts=distinct.select("fingerprint", "n"))
+    return found.select(id_col, "fingerprint", "component_id")
 
 
 def links(distinct: DataFrame, parts: list[Part], max_bits: int) -> DataFrame:
