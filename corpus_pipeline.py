@@ -24,7 +24,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that many sources share, and documents that have no other line."""
-    cleaned = drop_shared_lines(docs).where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    cleaned = drop_shared_lines(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
