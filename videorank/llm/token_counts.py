@@ -11,9 +11,10 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from videorank.operators.skew import look_up
+
 WORD = r"(?U)'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONGEST_WORD = 256  # bytes; longer ones count as a token per byte, which is never too few
-COPIES = 32  # of each word's count, so that a word found in most texts doesn't meet all of them in one task
 
 
 def count_tokens(texts: DataFrame, tokenizer_path: str, *keys: str, text_col: str = "text") -> DataFrame:
@@ -22,7 +23,8 @@ def count_tokens(texts: DataFrame, tokenizer_path: str, *keys: str, text_col: st
     found = texts.select(*keys, F.explode(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))).alias("word"))
     found = found.groupBy(*keys, "word").agg(F.count("*").alias("times"))
 
-    words = found.select("word").distinct().withColumns({"hex": F.hex(F.encode("word", "utf-8")), "bytes": F.octet_length("word")})
+    held = found.groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    words = held.select("word").withColumns({"hex": F.hex(F.encode("word", "utf-8")), "bytes": F.octet_length("word")})
     parts = F.flatten(F.transform(F.sequence(F.lit(0), F.col("bytes") - 2), lambda at: F.transform(
         F.sequence(F.lit(2), F.least(F.lit(longest), F.col("bytes") - at)), lambda n: F.substring("hex", at * 2 + 1, n * 2))))
     short = words.where(F.col("bytes").between(2, LONGEST_WORD)).select("word", "hex", F.explode(F.array_distinct(parts)).alias("merged"))
@@ -31,9 +33,7 @@ def count_tokens(texts: DataFrame, tokenizer_path: str, *keys: str, text_col: st
     tokens = F.aggregate("merges", single, lambda word, m: F.replace(word, m["pair"], F.concat(F.lit("["), m["merged"], F.lit("]"))))
     counts = own.select("word", F.length(F.regexp_replace(tokens, r"[^\[]", "")).alias("count"))
 
-    counts = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
-    found = found.withColumn("copy", F.pmod(F.xxhash64(*keys), F.lit(COPIES)).cast("int"))
-    counted = found.join(counts, ["word", "copy"], "left")
+    counted = look_up(found, counts.checkpoint(), "word", counts=held)
     return counted.groupBy(*keys).agg(F.sum(F.col("times") * F.coalesce("count", F.octet_length("word"))).alias("tokens"))
 
 
