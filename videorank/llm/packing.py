@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -25,7 +26,7 @@ K1, B = 1.2, 0.75  # BM25's saturation of repeated terms and its length normalis
 SHARD_DOCUMENTS, SHARD_TOKENS = 2048, 4 << 20
 # What byte-level tokenizers split texts by before they merge.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-LONG_BLANK = r"\s{100000}"  # more white space than tiktoken can take in one run
+LONG_BLANK = 50_000  # characters of white space in one run; tiktoken can't take much more
 
 
 class TextEncoder:
@@ -42,14 +43,17 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.fast = byte_level_encoding(spec)
-        self.special = re.compile("|".join([LONG_BLANK, *[re.escape(t["content"]) for t in spec["added_tokens"]]]))
+        self.special = [t["content"] for t in spec["added_tokens"]]
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and then ``end_id``, as bytes of ``dtype``; nulls are empty texts."""
-        return [np.array([*self._ids(text or ""), end_id], dtype=self.dtype).tobytes() for text in texts]
+        kind = np.dtype(self.dtype).char
+        end = array(kind, [end_id]).tobytes()
+        return [array(kind, self._ids(text or "")).tobytes() + end for text in texts]
 
     def _ids(self, text: str) -> list[int]:
-        if self.fast is None or self.special.search(text):
+        blank = len(text) > LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text)
+        if self.fast is None or blank or any(s in text for s in self.special):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
