@@ -20,10 +20,10 @@ LONGEST_WORD = 256  # bytes; longer ones count as a token per byte, which is nev
 def count_tokens(texts: DataFrame, tokenizer_path: str, *keys: str, text_col: str = "text") -> DataFrame:
     """``keys`` and ``tokens`` (long) for every text that isn't empty; ``keys`` identify a row of ``texts``."""
     merges, longest = _merges(texts.sparkSession, tokenizer_path)
-    found = texts.select(*keys, F.explode(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))).alias("word"))
-    found = found.groupBy(*keys, "word").agg(F.count("*").alias("times"))
+    said = texts.select(*keys, F.explode(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))).alias("word"))
+    found = said.groupBy(*keys, "word").agg(F.count("*").alias("times"))
 
-    held = found.groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    held = said.groupBy("word").agg(F.count("*").alias("n")).checkpoint()
     words = held.select("word").withColumns({"hex": F.hex(F.encode("word", "utf-8")), "bytes": F.octet_length("word")})
     parts = F.flatten(F.transform(F.sequence(F.lit(0), F.col("bytes") - 2), lambda at: F.transform(
         F.sequence(F.lit(2), F.least(F.lit(longest), F.col("bytes") - at)), lambda n: F.substring("hex", at * 2 + 1, n * 2))))
