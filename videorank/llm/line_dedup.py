@@ -38,7 +38,7 @@ def drop_shared_lines(documents: DataFrame, *, id_col: str = "doc_id", text_col:
                                        F.min(F.struct("id", "text_key", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
     spread = spread.where(F.col("sites") >= min_sites * (1 - SKETCH_ERROR)).checkpoint()
     near = spread.where(F.col("sites") <= min_sites * (1 + SKETCH_ERROR)).select("line")
-    exact = lines.select("line", "site").join(near, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("exact"))
+    exact = lines.select("line", "site").distinct().join(near, "line", "left_semi").groupBy("line").agg(F.count("site").alias("exact"))
     shared = spread.join(exact, "line", "left").where(F.coalesce("exact", "sites") >= min_sites).select("line", "first", "n").checkpoint()
 
     removed = (look_up(lines.drop("site"), shared.drop("n"), "line", counts=shared.select("line", "n"))
