@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -248,6 +249,31 @@ def test_main_text_leaves_the_frame_of_a_page_out(spark):
     assert [r["text"] for r in rows.orderBy("page_id").collect()] == ["", "", "plain"]
 
 
+TEXT = "A paragraph of the article that is long enough to be told from menus and notices around it."
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<body><div>Buy our shoes today, they are cheap.</div><article><p>{TEXT}</p></article></body>", TEXT),  # an advert without a name
+    (f"<body><article><p>{TEXT}</p><section class='comments-area'><p>{TEXT}</p></section></article></body>", TEXT),
+    (f"<body><article><p>{TEXT}</p><div id='commentList'><p>{TEXT}</p></div></article></body>", TEXT),
+    (f"<body><div><h1>Title</h1></div><div><p>{TEXT}</p></div></body>", f"Title\n\n{TEXT}"),
+    (f"<body><h1>Site</h1><article><header><h1>Title</h1><span>by A. Writer</span></header><p>{TEXT}</p></article></body>", f"Title\n\n{TEXT}"),
+    (f"<body><div>{'<a href=x>A headline elsewhere</a> ' * 9}</div><div><p>{TEXT}</p></div></body>", TEXT),  # links are no text of the page
+    (f"<body><div class='widget'><p>{TEXT}</p></div></body>", TEXT),
+    (f"<body><article><p>{TEXT}</p><p>Short.</p><p>{TEXT}</p></article></body>", f"{TEXT}\n\nShort.\n\n{TEXT}"),
+])
+def test_main_text_chooses_regions(page, expected):
+    assert main_text(page) == expected
+
+
+def test_main_text_takes_linear_time_for_unclosed_tags():
+    def seconds(tags: int) -> float:
+        start = time.perf_counter()
+        assert main_text("<div>x" * tags).count("x") == tags
+        return time.perf_counter() - start
+    assert seconds(80_000) < 40 * max(seconds(8_000), 0.01)  # ten times as many; a hundred if each looked at all others
+
+
 @pytest.mark.parametrize("page", [
     "<body><div class='content has-sidebar'><p>{}</p></div></body>",
     "<body><article class='post category-social'><p>{}</p></article></body>",
