@@ -201,6 +201,16 @@ def test_url_verdicts(spark):
         ("ba.net", "/en/", "net/", "block"), ("", "", None, "allow"), ("", "", None, "allow"), ("a.org", "/x", None, "allow")]
 
 
+def test_url_branches_take_the_verdict_of_similar_siblings(spark):
+    urls = [f"http://a.org/{shop}/{i}{end}" for shop, n in (("cheap", 60), ("pills", 8), ("huge", 600)) for i in range(n) for end in (".html", "/buy")]
+    urls += [f"http://a.org/news/{i}/{i}/story" for i in range(8)] + ["http://a.org/about"] * 3 + ["http://b.org/pills/1/buy", "http://a.org", None]
+    found = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), {"a.org/cheap/": "block"})
+    verdicts = {(r["host"], r["path"].split("/")[1] if r["path"] else ""): r["verdict"] for r in found.collect()}
+    assert verdicts == {("a.org", "cheap"): "block", ("a.org", "pills"): "block",  # built alike
+                        ("a.org", "huge"): "allow",  # alike, but too large for so few examples
+                        ("a.org", "news"): "allow", ("a.org", "about"): "allow", ("a.org", ""): "allow", ("b.org", "pills"): "allow", ("", ""): "allow"}
+
+
 def test_url_shapes_of_a_busy_host_stay_rows(spark):
     slugs = ["".join(random.Random(i).choices("abcdefgh", k=12)) for i in range(300)]
     urls = [f"http://a.org/{'spam' if i % 2 else 'blog'}/{slug}" for i, slug in enumerate(slugs)]
