@@ -100,7 +100,7 @@ def view_growth(updates: DataFrame, titles: DataFrame, as_of, days: int = 7) ->
     """
     at = F.unix_micros("ts_stats_update")
     usable = updates.where(F.col("stats_views") >= 0)
-    views = {name: F.max(F.when(at < _utc_micros(as_of, -days * spans), F.struct("ts_stats_update", "update_id", "stats_views")))["stats_views"]
+    views = {name: F.max(F.when(at < utc_micros(as_of, -days * spans), F.struct("ts_stats_update", "update_id", "stats_views")))["stats_views"]
              for spans, name in enumerate(("a", "b", "c"))}
     found = usable.groupBy("video_id").agg(*[v.alias(name) for name, v in views.items()]).where("a is not null")
     return found.join(titles.select("video_id", "video_title"), "video_id", "left").select(
@@ -108,7 +108,7 @@ def view_growth(updates: DataFrame, titles: DataFrame, as_of, days: int = 7) ->
         (F.col("b") - F.col("c")).alias("gained_before"))
 
 
-def _utc_micros(day: date | str, days: int) -> int:
+def utc_micros(day: date | str, days: int) -> int:
     """Microseconds from 1970 to 00:00 UTC some ``days`` after ``day``."""
     return ((date.fromisoformat(str(day)) - date(1970, 1, 1)).days + days) * 86_400_000_000
 

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from videorank import functions as vf
 from videorank.operators import catalog, counters, dedupe, profile, quality, ranking, records, reports, routing, stats
+from videorank.operators.backtest import rank_backtest
 from videorank.operators.crawl import crawl_distance, domain_link_rank, site_rollup
 from videorank.operators.history import rank_at_visit, version_history
 from videorank.operators.related import related_videos
 from videorank.operators.reports import all_shards, fill_missing
 from videorank.operators.search import search_terms, search_videos, tier_bounds, write_search_index
 from videorank.operators.tags import tag_pairs
-from videorank.plans import export, index_files
+from videorank.plans import erasure, export, index_files
 from videorank.schema import CATALOG_DATE, STAT_COUNTERS, VIDEO_COLUMNS
 from videorank.session import new_work_dir, path_exists
 from videorank.sources.shards import manifest, read_shards, shard_totals, write_shards
@@ -319,6 +320,11 @@ def video_view_growth_job(spark: SparkSession, data_dir: str, as_of: date = CATA
     return stats.view_growth(load_table(spark, data_dir, "stat_updates"), titles, as_of, days)
 
 
+def rank_backtest_job(spark: SparkSession, data_dir: str, as_of: date = CATALOG_DATE, days: int = 7) -> DataFrame:
+    """How well the rank ``days`` ago agrees with the views gained since, per age band and for all videos."""
+    return rank_backtest(latest_videos(spark, data_dir), load_table(spark, data_dir, "stat_updates"), as_of, days)
+
+
 def rising_videos_stream_job(spark: SparkSession, data_dir: str, k: int = 100, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The videos of each day whose views rise fastest, from the stats feed read as a stream."""
     work = out or new_work_dir(spark, "rising-videos")
@@ -580,6 +586,12 @@ def compact_shards_job(spark: SparkSession, data_dir: str, out: str) -> DataFram
     return index_files.compact_index(spark, out)
 
 
+def erase_channel_job(spark: SparkSession, data_dir: str, index: str, out: str | None = None, channel_id: str | None = None) -> DataFrame:
+    """Write the tables and the index files at ``index`` anew without a channel (by default the largest) and its videos."""
+    tables = {"videos": videos(spark, data_dir), **_tables(spark, data_dir, ["channels", "stat_updates", "web_visits"])}
+    return erasure.erase_channel(tables, index, out or new_work_dir(spark, "erased"), channel_id or erasure.largest_channel(tables["videos"]))
+
+
 def shard_drift_report_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: date = CATALOG_DATE, seed: int = 0) -> DataFrame:
     """Export the latest versions over the export at ``out``; records added to and removed from each shard."""
     return index_files.replace_export(videos(spark, data_dir), out or new_work_dir(spark, "index"), as_of, seed)

@@ -32,7 +32,7 @@ def moment(text: str) -> datetime:
 
 
 PARAMETERS = {"as_of": date.fromisoformat, "seed": int, "since": moment, "mode": str, "n": int, "k": int, "sql": str, "days": int,
-              "files_per_batch": int, "min_videos": int, "index": str, "from_day": date.fromisoformat, "to_day": date.fromisoformat}
+              "files_per_batch": int, "min_videos": int, "index": str, "channel_id": str, "from_day": date.fromisoformat, "to_day": date.fromisoformat}
 LISTS = {"queries": str, "start": int}
 
 
