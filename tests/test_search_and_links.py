@@ -7,7 +7,7 @@ from builders import published, video_rows
 from videorank.operators.crawl import domain_link_rank
 from videorank.operators.ranking import score_with_fallback
 from videorank.operators.related import related_videos
-from videorank.operators.search import find_videos, search_terms, write_search_index
+from videorank.operators.search import find_videos, search_terms, video_terms, write_search_index
 from videorank.schema import CATALOG_DATE
 
 
@@ -40,6 +40,16 @@ def test_terms_keep_marks_and_lose_case(spark, workdir):
     assert [r["video_id"] for r in find_videos(spark, path, "X2").collect()] == ["a", "b"]
 
 
+def test_terms_are_counted_video_by_video(spark):
+    """No aggregation holds the terms of many videos, however many a task reads."""
+    rows = [("a", 7, "tea pot tea", "[Tea, cup]", "pot. Pot pot"), ("b", 5, None, None, "tea"), ("c", 3, "!", "[]", None)]
+    terms = video_terms(spark.createDataFrame(rows, "video_id string, absolute_rank long, video_title string, video_tags string, video_text string"))
+    assert sorted(map(tuple, terms.collect())) == [
+        ("cup", "a", 0, 1, 0, 7), ("pot", "a", 1, 0, 3, 7), ("tea", "a", 2, 1, 0, 7), ("tea", "b", 0, 0, 1, 5)]
+    plan = terms._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
 def test_link_rank_solves_its_equations(spark):
     draw = np.random.default_rng(1)
     n = 40

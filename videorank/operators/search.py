@@ -21,19 +21,36 @@ def terms_of(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TERM), F.lit(0)), lambda term: F.lower(term))
 
 
-def search_terms(scored: DataFrame) -> DataFrame:
+def video_terms(scored: DataFrame) -> DataFrame:
     """One row per term and video of ``scored`` (one row per video, with ``absolute_rank``).
 
-    ``in_title``, ``in_tags`` and ``in_text`` count the term's occurrences, ``term_videos`` the videos
-    that hold it. Terms are lower-cased; null fields have none. A common term's videos are counted
-    before the shuffle and the counts broadcast, so that they are never gathered in one task.
+    ``in_title``, ``in_tags`` and ``in_text`` count the term's occurrences. Each video's words are sorted and cut
+    where the term changes, so a task never holds the terms of more than one video.
     """
     def words(name: str, field: str) -> Column:
         return F.transform(terms_of(F.col(field)), lambda term: F.struct(term.alias("term"), F.lit(name).alias("place")))
 
-    found = scored.select("video_id", "absolute_rank", F.explode(F.concat(*[words(*f) for f in FIELDS.items()])).alias("word"))
-    terms = found.groupBy("word.term", "video_id").agg(
-        *[F.count_if(F.col("word.place") == name).alias(name) for name in FIELDS], F.first("absolute_rank").alias("absolute_rank")).checkpoint()
+    def starts_term(i: Column) -> Column:
+        return (i == 0) | (F.get("words", i)["term"] != F.get("words", i - 1)["term"])
+
+    def same_term(start: Column, i: Column) -> Column:
+        return F.slice("words", start + 1, F.coalesce(F.get("starts", i + 1), F.size("words")) - start)
+
+    found = scored.select("video_id", "absolute_rank", F.sort_array(F.concat(*[words(*f) for f in FIELDS.items()])).alias("words"))
+    places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
+    found = found.select("*", F.filter(places, starts_term).alias("starts"))
+    found = found.select("video_id", "absolute_rank", F.explode(F.transform("starts", same_term)).alias("same"))
+    counts = [F.size(F.filter("same", lambda word: word["place"] == name)).cast("bigint").alias(name) for name in FIELDS]
+    return found.select(F.col("same")[0]["term"].alias("term"), "video_id", *counts, "absolute_rank")
+
+
+def search_terms(scored: DataFrame) -> DataFrame:
+    """The rows of :func:`video_terms` with ``term_videos``, the number of videos that hold the term.
+
+    Terms are lower-cased; null fields have none. A common term's videos are counted
+    before the shuffle and the counts broadcast, so that they are never gathered in one task.
+    """
+    terms = video_terms(scored).checkpoint()
     spread = terms.groupBy("term").agg(F.count(F.lit(1)).alias("term_videos")).checkpoint()
     return look_up(terms, spread, "term", counts=spread).select("term", "video_id", *FIELDS, "term_videos", "absolute_rank")
 
