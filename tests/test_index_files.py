@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from builders import published, video_rows
+from videorank.operators.dedupe import dedupe_videos
+from videorank.operators.stats import apply_snapshots, winning_snapshots
 from videorank.plans.export import export_latest_videos
 from videorank.plans.index_files import compact_index, deliver_updates, indexed_records, replace_export
 from videorank.schema import CATALOG_DATE
@@ -56,6 +58,23 @@ def test_delivery_appends_what_changed_and_compaction_keeps_the_newest(spark, de
     assert sum(r["records_removed"] for r in again) == 0 and sum(r["records_after"] for r in again) == 4
 
 
+def test_compaction_after_two_deliveries_keeps_the_last_record_of_each_video(spark, delivered):
+    path, new, updates = delivered
+    deliver_updates(new, updates, path, SINCE, CATALOG_DATE)
+    later = video_rows(spark, [video("a", 300), video("c", 390, SINCE + 3 * DAY), video("e", 360, SINCE + 3 * DAY)])
+    deliver_updates(later, updates.where("false"), path, SINCE + 2 * DAY, CATALOG_DATE)
+    assert held(spark, path) == [(70, "c"), (80, "d"), (80, "e"), (90, "c"), (90, "c"), (100, "a"), (100, "b"), (105, "a")]
+    assert {r["shard"]: r["records_removed"] for r in compact_index(spark, path).collect() if r["records_removed"]} == {90: 2, 100: 1}
+    assert held(spark, path) == [(70, "c"), (80, "d"), (80, "e"), (100, "b"), (105, "a")]
+
+
+def test_merging_the_feed_shuffles_each_video_once(spark):
+    """The wide rows stay where their latest version was found when the snapshots join them."""
+    latest = dedupe_videos(video_rows(spark, [video("a", 300), video("b", 330)]))
+    merged = apply_snapshots(latest.hint("merge"), winning_snapshots(feed(spark, (1, "a", SINCE, SINCE, 5000)), "ts_ingested"))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_a_delivery_that_stops_is_not_doubled_by_the_next(spark, delivered, monkeypatch):
     path, new, updates = delivered
 

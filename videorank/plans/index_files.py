@@ -81,8 +81,7 @@ def compact_index(spark: SparkSession, path: str) -> DataFrame:
     if not runs:
         raise FileNotFoundError(f"no finished export at {path}")
     held = _records(spark, path, runs)
-    latest = held.groupBy("video_id").agg(F.max(F.struct("run", "shard", "record")).alias("last")).select("video_id", "last.shard", "last.record")
-    run = _store(latest, path, _number(runs[-1]) + 1, WHOLE)
+    run = _store(_latest_records(spark, path, runs), path, _number(runs[-1]) + 1, WHOLE)
     kept = _records(spark, path, [run])
     counts = held.select("shard", F.lit(1).alias("before"), F.lit(0).alias("after")).unionByName(
         kept.select("shard", F.lit(0).alias("before"), F.lit(1).alias("after")))
@@ -117,7 +116,8 @@ def _number(run: str) -> int:
 
 def _store(records: DataFrame, path: str, number: int, kind: str = "") -> str:
     run = f"{KEPT}{number:06d}{kind}"
-    records.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_runs/{run}")  # replaces what a stopped run left
+    stored = records.write.mode("overwrite").option("compression", "zstd")  # replaces what a stopped run left
+    stored.parquet(f"{path.rstrip('/')}/_runs/{run}")
     return run
 
 
@@ -132,6 +132,19 @@ def _records(spark: SparkSession, path: str, runs: list[str]) -> DataFrame:
     return whole
 
 
+def _latest_records(spark: SparkSession, path: str, runs: list[str]) -> DataFrame:
+    """Each video's record of the latest of ``runs`` that holds one.
+
+    A delivery has a video once. So the last one's records stay as they are, and only earlier records are shuffled.
+    """
+    *earlier, last = runs
+    older, newer = _records(spark, path, earlier or runs), _records(spark, path, [last]).select("video_id", "shard", "record")
+    if earlier:
+        older = older.join(newer.select("video_id"), "video_id", "left_anti")
+    latest = older.groupBy("video_id").agg(F.max(F.struct("run", "shard", "record")).alias("last")).select("video_id", "last.shard", "last.record")
+    return latest.unionByName(newer) if earlier else latest
+
+
 def _finished_runs(spark: SparkSession, path: str) -> list[str]:
     """The runs that the files are made of, oldest first. Files of a plain export are stored as the first one."""
     done = manifest(spark, path)
