@@ -50,6 +50,14 @@ def test_terms_are_counted_video_by_video(spark):
     assert "Aggregate" not in plan and "Exchange" not in plan
 
 
+def test_a_larger_index_has_more_files_not_larger_ones(spark, workdir, monkeypatch):
+    monkeypatch.setattr("videorank.operators.search.ROWS_PER_FILE", 100)
+    terms = spark.range(3000).selectExpr("concat('t', id % 7) as term", "concat('v', id) as video_id", "id as absolute_rank")
+    index = write_search_index(terms, workdir("files"))
+    sizes = [r["count"] for r in index.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 300
+
+
 def test_link_rank_solves_its_equations(spark):
     draw = np.random.default_rng(1)
     n = 40

@@ -13,6 +13,8 @@ from videorank.operators.skew import look_up
 # A term starts with a letter or digit and runs on over letters, digits and combining marks.
 TERM = r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*"
 
+ROWS_PER_FILE = 500_000  # of the stored index; a task sorts the rows of one file
+
 FIELDS = {"in_title": "video_title", "in_tags": "video_tags", "in_text": "video_text"}
 
 
@@ -67,10 +69,11 @@ def write_search_index(terms: DataFrame, path: str, bounds: Sequence[int] = ())
     Videos that rank at least ``bounds[0]`` go to the folder of the first tier, those from ``bounds[1]`` to the
     second, and so on, as most searches end with the best videos. In a tier, each file holds a range of terms and
     each of its row groups a smaller one, so that a filter on ``term`` reads only where the term can
-    be. A common term spreads over several files.
+    be. A common term spreads over several files. A larger index has more files, not larger ones.
     """
     tier = sum((F.when(F.col("absolute_rank") < bound, 1).otherwise(0) for bound in bounds), F.lit(0))
-    placed = terms.withColumn("tier", tier).repartitionByRange("tier", "term", "video_id").sortWithinPartitions("tier", "term", "video_id")
+    order, files = ["tier", "term", "video_id"], terms.count() // ROWS_PER_FILE + 1
+    placed = terms.withColumn("tier", tier).repartitionByRange(files, *order).sortWithinPartitions(*order)
     placed.write.mode("overwrite").partitionBy("tier").parquet(path)
     return terms.sparkSession.read.parquet(path).drop("tier")
 
